@@ -70,3 +70,15 @@ def status_name(code: Column, unknown: str | None = None) -> Column:
     for k, v in MACHINE_STATUS_NAMES.items():
         expr = F.when(code == k, v) if expr is None else expr.when(code == k, v)
     return expr.otherwise(F.lit(unknown)) if unknown is not None else expr
+
+
+def round_half_even(x: Column, digits: int) -> Column:
+    """Round a double half to even at ``digits`` places, judged on the scaled value.
+
+    ``bround`` on a double rounds its shortest decimal rendering, which
+    turns values just above a tie (32.0017045000000024...) into ties.
+    Scaling first (x * 10^digits), rounding to an integer half-even and
+    scaling back decides on the binary value, as device-side code does.
+    """
+    scale = float(10 ** digits)
+    return F.bround(x * F.lit(scale), 0) / F.lit(scale)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import haversine_miles, initial_bearing_deg
 from ..functions.time import date_key, iana_zone, local_date, minute_boundaries, seconds_between
-from ..functions.units import lbs_to_tons
+from ..functions.units import lbs_to_tons, round_half_even
 
 ROUTE_ARROW = " → "   # separator between from- and to-site codes in a route label
 MAX_SPEED_MPH = 999.0
@@ -100,9 +100,9 @@ def clean_ping_values(p: DataFrame) -> DataFrame:
     speed = F.least(F.greatest(F.col("speed_mph"), F.lit(0.0)), F.lit(MAX_SPEED_MPH))
     return p.select(
         "ping_id", "truck_id",
-        F.bround("latitude", 6).cast("decimal(9,6)").alias("latitude"),
-        F.bround("longitude", 6).cast("decimal(9,6)").alias("longitude"),
-        F.bround(speed, 1).cast("decimal(5,1)").alias("speed_mph"),
+        round_half_even(F.col("latitude"), 6).cast("decimal(9,6)").alias("latitude"),
+        round_half_even(F.col("longitude"), 6).cast("decimal(9,6)").alias("longitude"),
+        round_half_even(speed, 1).cast("decimal(5,1)").alias("speed_mph"),
         F.pmod(F.col("heading_deg"), F.lit(360)).cast("smallint").alias("heading_deg"),
         "recorded_at_utc", "received_at_utc")
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.registers import decode_status_block, encode_status_block
 from ..functions.time import PLANT_ZONE, date_key, local_date
-from ..functions.units import status_name, temperature_level, temperature_percent
+from ..functions.units import (round_half_even, status_name, temperature_level,
+                               temperature_percent)
 from .ordered import lag_across_buckets, positions_across_buckets
 
 READING_COLUMNS = ["machine_id", "recorded_at_utc", "temperature_c", "status_code",
@@ -33,7 +34,7 @@ def resolve_readings(machine_readings: DataFrame, machines: DataFrame) -> DataFr
     return r.select(
         "machine_id",
         F.coalesce(F.col("recorded_at_utc"), F.col("received_at_utc")).alias("recorded_at_utc"),
-        F.bround("temperature_c", 1).cast("decimal(6,1)").alias("temperature_c"),
+        round_half_even(F.col("temperature_c"), 1).cast("decimal(6,1)").alias("temperature_c"),
         F.col("status_code").cast("smallint").alias("status_code"),
         "cycle_count",
         F.col("fault_code").cast("smallint").alias("fault_code"),
