@@ -68,3 +68,12 @@ def event(eid, item, etype, frm, to, scanned, received=None, op=7, weight="1000.
 
 def events(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return frame(spark, "scan_events", rows)
+
+
+def operators_frame(spark: SparkSession) -> DataFrame:
+    return frame(spark, "operators", [
+        dict(operator_id=7, badge_number="1001", display_name="Test Operator", role="Operator",
+             is_active=True, created_at_utc=ts("2025-01-01 00:00:00")),
+        dict(operator_id=8, badge_number="1002", display_name="Idle Operator", role="Driver",
+             is_active=False, created_at_utc=ts("2025-01-01 00:00:00")),
+    ])

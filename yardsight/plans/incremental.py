@@ -166,27 +166,35 @@ class IncrementalRollup:
         extract_obs = Observation("extracted")
         new = (log.where((F.col("event_id") > low) & (F.col("event_id") <= high))
                .observe(extract_obs, F.count(F.lit(1)).alias("rows")))
+        return self.apply_increment(run_id, new, log.where(F.col("event_id") <= high),
+                                    tagged_units, products, locations, meta,
+                                    extract_obs=extract_obs,
+                                    fail_before_commit=fail_before_commit)
+
+    def apply_increment(self, run_id: int, new: DataFrame, full_log: DataFrame,
+                        tagged_units: DataFrame, products: DataFrame, locations: DataFrame,
+                        meta: dict[str, Any], extract_obs: Observation | None = None,
+                        fail_before_commit: bool = False) -> dict[str, Any]:
+        """Rebuild the cells touched by ``new`` from ``full_log`` and publish them with ``meta``."""
+        record = self.cells.commit_record()
         ev_cols = ["event_id", "from_location_id", "to_location_id", "scanned_at_utc"]
         # Touched cells are bounded by days x locations (a fixed-size dimension), never by
         # the log volume, so the key set is brought back once and reused for the semi-join.
         touched_rows = (event_sides(new.select(*ev_cols), locations)
                         .select("business_date", "location_id").distinct().collect())
-        extracted = int(extract_obs.get.get("rows", 0))
-        touched = self.spark.createDataFrame(
-            touched_rows, "business_date date, location_id int") if touched_rows else None
+        extracted = int(extract_obs.get.get("rows", 0)) if extract_obs is not None else None
         days = sorted({r[0] for r in touched_rows})
         if not days:
             if fail_before_commit:
                 raise RuntimeError("stopped before commit")
             self.cells.publish(record["version"], [], meta)
             return {"rows_extracted": extracted, "rows_written": 0, "affected_days": 0}
+        touched = self.spark.createDataFrame(touched_rows, "business_date date, location_id int")
         lo_day, hi_day = days[0], days[-1]
         t = F.col("scanned_at_utc")
-        window = log.where((F.col("event_id") <= high)
-                           & (t >= utc_literal(dt.datetime.combine(lo_day, dt.time(0))
-                                               - dt.timedelta(days=1)))
-                           & (t < utc_literal(dt.datetime.combine(hi_day, dt.time(0))
-                                              + dt.timedelta(days=2))))
+        window = full_log.where(
+            (t >= utc_literal(dt.datetime.combine(lo_day, dt.time(0)) - dt.timedelta(days=1)))
+            & (t < utc_literal(dt.datetime.combine(hi_day, dt.time(0)) + dt.timedelta(days=2))))
         sides = event_sides(categorized_events(window, tagged_units, products), locations)
         written_obs = Observation("written")
         rebuilt = (aggregate_sides(sides.join(touched, ["business_date", "location_id"],
@@ -198,13 +206,14 @@ class IncrementalRollup:
                    .join(touched, ["business_date", "location_id"], "left_anti"))
         new_parts = rebuilt.select(*CELL_SCHEMA.fieldNames()).unionByName(
             carried.select(*CELL_SCHEMA.fieldNames()))
-        written = self.cells.write_version(run_id, new_parts)
+        version = max(int(record["version"]) + 1, run_id)
+        written = self.cells.write_version(version, new_parts)
         rows_written = int(written_obs.get.get("rows", 0))
-        self._extend_calendar(run_id, lo_day, hi_day)
+        self._extend_calendar(version, lo_day, hi_day)
         if fail_before_commit:
             raise RuntimeError("stopped before commit")
         day_keys = [str(d) for d in days]
-        self.cells.publish(run_id, written, meta,
+        self.cells.publish(version, written, meta,
                            dropped=[d for d in day_keys if d not in written])
         return {"rows_extracted": extracted, "rows_written": rows_written,
                 "affected_days": len(days)}

@@ -92,13 +92,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str,
+def read_stream(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of parquet files of one table as a stream."""
+    """Read the parquet files of one table in ``folder`` as a stream.
+
+    ``file_glob`` selects the table's files when the folder holds several
+    tables (``<name>.parquet`` in a table folder); new matching files are
+    picked up as they land.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 class YardTables:
