@@ -77,3 +77,31 @@ def operators_frame(spark: SparkSession) -> DataFrame:
         dict(operator_id=8, badge_number="1002", display_name="Idle Operator", role="Driver",
              is_active=False, created_at_utc=ts("2025-01-01 00:00:00")),
     ])
+
+
+def stations_frame(spark: SparkSession) -> DataFrame:
+    return frame(spark, "stations", [
+        dict(station_id=1, station_code="HH-01", name="handheld", device_type="Handheld",
+             default_location_id=1, is_active=True),
+        dict(station_id=2, station_code="HH-OLD", name="retired", device_type="Handheld",
+             default_location_id=None, is_active=False),
+    ])
+
+
+def command(seq, action, raw_tag, location=None, badge="1001", station="HH-01", csid=None,
+            scanned=None, received="2025-03-10 12:00:00", product=None, heat=None, pieces=None,
+            length=None):
+    return dict(command_seq=seq, client_scan_id=csid or f"id-{seq}", action=action,
+                raw_tag=raw_tag, location_code=location, operator_badge=badge,
+                station_code=station, reference=None, product_code=product,
+                heat_number=heat, pieces=pieces,
+                length_ft=Decimal(length) if length is not None else None,
+                scanned_at_utc=ts(scanned) if scanned else None, received_at_utc=ts(received))
+
+
+def commands_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    return frame(spark, "scan_commands", rows)
+
+
+def exceptions_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    return frame(spark, "scan_exceptions", rows)

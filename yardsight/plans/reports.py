@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import utc_literal
 from ..operators import (audit, calendar, commands, exceptions, fleet, history, inventory,
-                         movement, stays, telemetry)
+                         movement, replay, stays, telemetry)
 from ..operators.scanlog import event_sides, item_state, unit_state
 from ..session import pin_utc
 from ..sources.tables import YardTables
@@ -380,3 +380,11 @@ def station_last_seen(spark: SparkSession, root: str) -> DataFrame:
 
 def rfid_read_debounce(spark: SparkSession, root: str) -> DataFrame:
     return commands.rfid_read_debounce(_tables(spark, root).scan_commands)
+
+
+def scan_command_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Answer of every scanner command replayed against the state the history leaves."""
+    t = _tables(spark, root)
+    return replay.replay_scan_commands(t.scan_commands, t.scan_events, t.scan_exceptions,
+                                       t.tagged_units, t.products, t.locations, t.operators,
+                                       t.stations)
