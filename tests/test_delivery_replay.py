@@ -1,0 +1,71 @@
+"""Delivery command replay: all-or-nothing starts, the truck rule, completes."""
+
+from __future__ import annotations
+
+from builders import event, events, locations, operators_frame, ts, units
+from yardsight.operators.delivery_replay import delivery_scan_events, replay_delivery_commands
+
+# Made-up history: BX10 and BX12 in the yard at site 1, BX11 checked out.
+HISTORY = [
+    event(1, 10, "Receive", None, 1, "2025-03-01 10:00:00"),
+    event(2, 11, "Receive", None, 1, "2025-03-01 11:00:00"),
+    event(3, 11, "CheckOut", 1, None, "2025-03-02 11:00:00"),
+    event(4, 12, "Receive", None, 2, "2025-03-01 12:00:00"),
+]
+
+
+def start(seq, rid, tags, at, truck=1, driver=7, frm=1, to=2):
+    return (seq, rid, truck, driver, frm, to, tags, ts(at))
+
+
+def complete(seq, rid, loc, at, op=7):
+    return (seq, rid, loc, op, ts(at))
+
+
+def run(spark, starts, completes):
+    s = spark.createDataFrame(starts, "command_seq long, client_request_id string, truck_id long, "
+                              "driver_operator_id int, from_site_id int, to_site_id int, "
+                              "tag_ids array<string>, requested_at_utc timestamp")
+    c = spark.createDataFrame(completes, "command_seq long, client_request_id string, "
+                              "arrival_location_id int, operator_id int, arrived_at_utc timestamp")
+    ans = replay_delivery_commands(s, c, events(spark, HISTORY), units(spark), locations(spark),
+                                   operators_frame(spark))
+    return {r.command_seq: r for r in ans.collect()}, ans, s, c
+
+
+def test_start_lists_every_tag_problem(spark):
+    a, *_ = run(spark, [start(1, "r1", ["BX10", "BX11", "NOPE"], "2025-03-05 08:00:00")], [])
+    assert a[1].outcome == "Rejected"
+    assert a[1].message == "NOPE is not registered; BX11 is CheckedOut"
+
+
+def test_truck_rule_duplicate_and_complete(spark):
+    a, ans, s, c = run(spark, [
+        start(1, "r1", ["bx10"], "2025-03-05 08:00:00"),
+        start(2, "r2", ["BX12"], "2025-03-05 09:00:00"),
+        start(3, "r1", ["BX10"], "2025-03-05 09:30:00"),
+        start(6, "r3", ["BX12"], "2025-03-07 09:00:00", frm=2, to=1),
+    ], [
+        complete(4, "r1", 3, "2025-03-06 08:00:00"),
+        complete(5, "r1", 3, "2025-03-06 09:00:00"),
+        complete(7, "r3", 2, "2025-03-08 09:00:00"),
+        complete(8, "zz", 2, "2025-03-08 09:00:00"),
+    ])
+    assert (a[1].outcome, a[1].delivery_id) == ("Accepted", 1)
+    assert a[2].message == "Truck 1 is already on an active delivery."
+    assert a[3].outcome == "Duplicate"
+    assert (a[4].outcome, a[4].message) == ("Accepted", "Delivery #1 unloaded at S2-BAY.")
+    assert a[5].outcome == "Duplicate"
+    assert a[6].outcome == "Rejected" and "BX12 is not at S2" in a[6].message
+    assert a[7].message == "Delivery does not exist."
+    assert a[8].message == "Delivery does not exist."
+    ev = {(r.item_id, r.event_type): r for r in
+          delivery_scan_events(ans, s, c, events(spark, HISTORY), units(spark)).collect()}
+    assert ev[(10, "LoadTruck")].from_location_id == 1
+    assert ev[(10, "Deliver")].to_location_id == 3
+
+
+def test_complete_at_wrong_site_is_rejected(spark):
+    a, *_ = run(spark, [start(1, "r1", ["BX10"], "2025-03-05 08:00:00")],
+                [complete(2, "r1", 2, "2025-03-06 08:00:00")])
+    assert a[2].message == "Arrival location is not at the delivery's destination site."
