@@ -17,6 +17,17 @@ from .scanlog import located, unit_state
 UNIT_COLS = ("item_id", "tag_id", "product_id", "heat_number", "pieces", "weight_lbs")
 
 
+def exact_ratio(lbs: Column, capacity: Column, factor: int) -> Column:
+    """lbs / (capacity x factor) with enough scale for one final rounding.
+
+    Wide operands (sums) make Spark cut a decimal quotient to 6 places,
+    which can flip a half-up rounding at 4 places; narrowing both sides
+    first keeps 16 places.
+    """
+    den = capacity.cast("decimal(12,2)") * F.lit(factor).cast("decimal(4,0)")
+    return lbs.cast("decimal(22,2)") / den
+
+
 def unit_snapshot(tagged_units: DataFrame, scan_events: DataFrame, as_of: Column,
                   with_events_only: bool = True) -> DataFrame:
     """Units with state, per-unit tons and days idle as of a time."""
@@ -52,8 +63,8 @@ def inventory_by_location(tagged_units: DataFrame, scan_events: DataFrame,
     out = locs.join(per_loc, "location_id", "left")
     lbs = F.coalesce(F.col("lbs"), F.lit(0).cast("decimal(22,2)"))
     cap = F.col("capacity_tons")
-    tons_exact = lbs / F.lit(2000).cast("decimal(4,0)")
-    util = F.when(cap > 0, F.round(tons_exact * 100 / cap, 1).cast("decimal(6,1)"))
+    # One division (lbs / (capacity x 20)) keeps the full scale before the final rounding.
+    util = F.when(cap > 0, F.round(exact_ratio(lbs, cap, 20), 1).cast("decimal(6,1)"))
     return out.select(
         "location_id", "site_code", "location_code", "location_type",
         F.coalesce(F.col("item_count"), F.lit(0)).cast("long").alias("item_count"),
@@ -84,8 +95,8 @@ def inventory_report_by_location(tagged_units: DataFrame, scan_events: DataFrame
     level = (F.when(F.col("_gid") == 0, "Location").when(F.col("_gid") == 1, "Site")
              .otherwise("Total"))
     cap = F.col("capacity_tons")
-    tons_exact = F.col("lbs") / F.lit(2000).cast("decimal(4,0)")
-    util = F.when(cap > 0, F.round(tons_exact / cap, 4).cast("decimal(9,4)"))
+    # One division (lbs / (capacity x 2000)) keeps the full scale before the final rounding.
+    util = F.when(cap > 0, F.round(exact_ratio(F.col("lbs"), cap, 2000), 4).cast("decimal(9,4)"))
     return rolled.select(
         level.alias("row_level"), "site_code", "location_code",
         F.col("items").cast("long").alias("items"), F.col("pieces").cast("long").alias("pieces"),

@@ -13,10 +13,13 @@ per AS (
 ),
 r AS (
     SELECT items, CAST(round(lbs / 2000, 3) AS DECIMAL(12,3)) AS tons, cap,
-        CASE WHEN cap > 0 THEN CAST(round(lbs / 2000 / cap, 4) AS DECIMAL(9,4)) END AS util
+        CASE WHEN cap > 0 THEN CAST(CAST((2 * CAST(lbs * 100 AS HUGEINT) * 10000 + CAST(cap * 100 AS HUGEINT) * 2000)
+            // (2 * CAST(cap * 100 AS HUGEINT) * 2000) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(9,4)) END AS util
     FROM per
 )
 SELECT CAST(sum(items) AS BIGINT) AS items, CAST(sum(tons) AS DECIMAL(14,3)) AS weight_tons,
-    CASE WHEN sum(cap) > 0 THEN CAST(round(sum(tons) / sum(cap), 4) AS DECIMAL(9,4)) END AS utilization,
+    -- exact half-up rounding of tons / capacity to 4 places, in integers
+    CASE WHEN sum(cap) > 0 THEN CAST(CAST((2 * CAST(sum(tons) * 1000 AS HUGEINT) * 10000 + CAST(sum(cap) * 100 AS HUGEINT) * 10)
+        // (2 * CAST(sum(cap) * 100 AS HUGEINT) * 10) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(9,4)) END AS utilization,
     count(*) FILTER (WHERE util >= 0.85) AS locations_over_85
 FROM r

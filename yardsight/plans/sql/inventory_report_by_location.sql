@@ -27,6 +27,8 @@ r AS (
 )
 SELECT row_level, site_code, location_code, CAST(items AS BIGINT) AS items, CAST(pieces AS BIGINT) AS pieces,
     CAST(round(lbs / 2000, 3) AS DECIMAL(12,3)) AS weight_tons, CAST(cap AS DECIMAL(12,2)) AS capacity_tons,
-    CASE WHEN cap > 0 THEN CAST(round(lbs / 2000 / cap, 4) AS DECIMAL(9,4)) END AS utilization,
+    -- exact half-up rounding of lbs / (cap x 2000) to 4 places, in integers
+    CASE WHEN cap > 0 THEN CAST(CAST((2 * CAST(lbs * 100 AS HUGEINT) * 10000 + CAST(cap * 100 AS HUGEINT) * 2000)
+        // (2 * CAST(cap * 100 AS HUGEINT) * 2000) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(9,4)) END AS utilization,
     CAST(max_days_idle AS INTEGER) AS max_days_idle
 FROM r
