@@ -108,7 +108,12 @@ def clean_ping_values(p: DataFrame) -> DataFrame:
 
 
 def attach_deliveries(pings: DataFrame, deliveries: DataFrame, as_of: Column) -> DataFrame:
-    """Add the delivery in transit at each ping time (latest departed wins)."""
+    """One row per ping_id with the delivery in transit at the ping time (latest departed).
+
+    The final aggregation is keyed by ping_id alone, so it also collapses
+    copies of a ping (they are exact and match the same trips); its
+    buffers are fixed-width, so it stays a hash aggregate.
+    """
     d = deliveries.select(
         F.col("truck_id").alias("_truck"), "delivery_id", "departed_at_utc",
         F.coalesce(F.col("arrived_at_utc"), as_of).alias("_end"))
@@ -118,14 +123,21 @@ def attach_deliveries(pings: DataFrame, deliveries: DataFrame, as_of: Column) ->
     cond = ((p["truck_id"] == d["_truck"]) & (p["_day"] == d["_day"])
             & (d["departed_at_utc"] <= p["recorded_at_utc"]) & (p["recorded_at_utc"] <= d["_end"]))
     j = p.join(d, cond, "left")
-    keep = [c for c in pings.columns]
-    pick = F.max_by(F.col("delivery_id"), F.struct("departed_at_utc", "delivery_id"))
-    return (j.groupBy(*keep).agg(pick.alias("delivery_id")))
+    keep = [c for c in pings.columns if c != "ping_id"]
+    pick = F.max_by(F.col("delivery_id"), F.col("departed_at_utc"))
+    return j.groupBy("ping_id").agg(*[F.first(c).alias(c) for c in keep],
+                                    pick.alias("delivery_id"))
 
 
 def gps_ping_ingest(gps_pings: DataFrame, deliveries: DataFrame, as_of: Column) -> DataFrame:
-    """Accepted pings: cleaned values and the delivery they belong to."""
-    ok = classify_pings(gps_pings, deliveries).where(F.col("reject_reason").isNull())
+    """Accepted pings: cleaned values and the delivery they belong to.
+
+    Valid positions of known trucks are kept (the truck list is small and
+    semi-joined), cleaned, attached by the bucketed interval join, and
+    collapsed to one row per ping_id in the same aggregation.
+    """
+    trucks = deliveries.select("truck_id").distinct()
+    ok = gps_pings.where(~_bad_position()).join(trucks, "truck_id", "left_semi")
     return attach_deliveries(clean_ping_values(ok), deliveries, as_of).select(*PING_COLUMNS)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.time import utc_literal
-from ..operators.calendar import calendar_attributes, days_between
+from ..operators.calendar import calendar_attributes
 from ..operators.movement import ROLLUP_COLUMNS, aggregate_sides, categorized_events
 from ..operators.scanlog import event_sides
 from ..sources.store import Files, PartitionStore
@@ -45,7 +45,12 @@ CELL_SCHEMA = T.StructType(
        T.StructField("distinct_operators", T.IntegerType()),
        T.StructField("first_scan_at_utc", T.TimestampType()),
        T.StructField("last_scan_at_utc", T.TimestampType()),
-       T.StructField("loaded_by_run_id", T.LongType())])
+       T.StructField("loaded_by_run_id", T.LongType()),
+       T.StructField("business_month", T.StringType())])
+
+# The roll-up is stored in month partitions: a run rewrites the months it touches
+# (untouched cells carried over with their run id), keeping files few and large.
+MONTH = F.date_format(F.col("business_date"), "yyyy-MM")
 
 CALENDAR_SCHEMA = T.StructType([
     T.StructField("date_key", T.IntegerType()), T.StructField("date", T.DateType()),
@@ -121,7 +126,7 @@ class IncrementalRollup:
     def __init__(self, spark: SparkSession, root: str, process: str = "daily_movement"):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.cells = PartitionStore(spark, f"{self.root}/cells", "business_date", CELL_SCHEMA)
+        self.cells = PartitionStore(spark, f"{self.root}/cells", "business_month", CELL_SCHEMA)
         self.calendar = PartitionStore(spark, f"{self.root}/calendar", "year", CALENDAR_SCHEMA)
         self.log = RunLog(spark, f"{self.root}/runlog", process)
 
@@ -129,7 +134,7 @@ class IncrementalRollup:
         return int(self.cells.commit_record()["meta"].get("watermark", 0))
 
     def table(self) -> DataFrame:
-        return self.cells.read()
+        return self.cells.read().drop("business_month")
 
     def calendar_table(self) -> DataFrame:
         return self.calendar.read()
@@ -191,53 +196,63 @@ class IncrementalRollup:
             return {"rows_extracted": extracted, "rows_written": 0, "affected_days": 0}
         touched = self.spark.createDataFrame(touched_rows, "business_date date, location_id int")
         lo_day, hi_day = days[0], days[-1]
+        # A local business day lies within one UTC day either side of its date; read
+        # only those UTC days (the range bound lets parquet skip row groups, the day
+        # set prunes a date-partitioned log).
+        utc_days = sorted({d + dt.timedelta(days=k) for d in days for k in (-1, 0, 1)})
         t = F.col("scanned_at_utc")
         window = full_log.where(
             (t >= utc_literal(dt.datetime.combine(lo_day, dt.time(0)) - dt.timedelta(days=1)))
-            & (t < utc_literal(dt.datetime.combine(hi_day, dt.time(0)) + dt.timedelta(days=2))))
+            & (t < utc_literal(dt.datetime.combine(hi_day, dt.time(0)) + dt.timedelta(days=2)))
+            & F.to_date(t).isin(*utc_days))
         sides = event_sides(categorized_events(window, tagged_units, products), locations)
         written_obs = Observation("written")
         rebuilt = (aggregate_sides(sides.join(touched, ["business_date", "location_id"],
                                               "left_semi"))
                    .withColumn("loaded_by_run_id", F.lit(run_id).cast("long"))
                    .observe(written_obs, F.count(F.lit(1)).alias("rows")))
-        day_set = F.col("business_date").isin(*days)
-        carried = (self.cells.read(record).where(day_set)
+        months = sorted({d.strftime("%Y-%m") for d in days})
+        carried = (self.cells.read(record).where(F.col("business_month").isin(*months))
                    .join(touched, ["business_date", "location_id"], "left_anti"))
-        new_parts = rebuilt.select(*CELL_SCHEMA.fieldNames()).unionByName(
-            carried.select(*CELL_SCHEMA.fieldNames()))
+        new_parts = rebuilt.withColumn("business_month", MONTH).select(
+            *CELL_SCHEMA.fieldNames()).unionByName(carried.select(*CELL_SCHEMA.fieldNames()))
         version = max(int(record["version"]) + 1, run_id)
         written = self.cells.write_version(version, new_parts)
         rows_written = int(written_obs.get.get("rows", 0))
         self._extend_calendar(version, lo_day, hi_day)
         if fail_before_commit:
             raise RuntimeError("stopped before commit")
-        day_keys = [str(d) for d in days]
         self.cells.publish(version, written, meta,
-                           dropped=[d for d in day_keys if d not in written])
+                           dropped=[m for m in months if m not in written])
         return {"rows_extracted": extracted, "rows_written": rows_written,
                 "affected_days": len(days)}
 
     def _extend_calendar(self, run_id: int, lo: dt.date, hi: dt.date) -> None:
-        """Add only the missing days of [lo, hi] to the stored calendar."""
-        bounds = self.spark.range(1).select(F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
-        wanted = calendar_attributes(days_between(bounds, "lo", "hi"))
+        """Add only the missing days of [lo, hi] to the stored calendar.
+
+        The commit record lists the covered days (a calendar-sized list), so
+        finding the missing ones needs no scan of the stored table.
+        """
         rec = self.calendar.commit_record()
-        existing = self.calendar.read(rec)
-        missing = wanted.join(existing.select("date_key"), "date_key", "left_anti")
-        years = sorted({r[0] for r in missing.select("year").distinct().collect()})
-        if not years:
+        covered = set(rec["meta"].get("days", []))
+        wanted = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+        missing = [d for d in wanted if d.isoformat() not in covered]
+        if not missing:
             return
-        merged = existing.where(F.col("year").isin(*years)).unionByName(
-            missing.select(*CALENDAR_SCHEMA.fieldNames()))
+        days = self.spark.createDataFrame([(d,) for d in missing], "date date")
+        years = sorted({d.year for d in missing})
+        merged = self.calendar.read(rec).where(F.col("year").isin(*years)).unionByName(
+            calendar_attributes(days).select(*CALENDAR_SCHEMA.fieldNames()))
         written = self.calendar.write_version(run_id, merged)
-        self.calendar.publish(run_id, written, {"run_id": run_id})
+        self.calendar.publish(run_id, written, {
+            "run_id": run_id, "days": sorted(covered | {d.isoformat() for d in missing})})
 
 
 def rollup_table_from_store(spark: SparkSession, root: str) -> DataFrame:
     return IncrementalRollup(spark, root).table().select(*ROLLUP_COLUMNS, "loaded_by_run_id")
 
 
+
 def write_rollup(df: DataFrame, path: str, run_id: int, loaded_at: dt.datetime | None = None,
                  mode: str = "overwrite") -> None:
     """Write a full roll-up partitioned by business_date, stamped with run id and load time."""
