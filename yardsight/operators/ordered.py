@@ -21,8 +21,10 @@ def lag_across_buckets(df: DataFrame, keys: list[str], bucket: Column, order: li
     out = b.withColumn("_rn", F.row_number().over(w))
     for c in cols:
         out = out.withColumn(prefix + c, F.lag(c).over(w))
-    last = (b.groupBy(*keys, "_bucket")
-            .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_last")))
+    # The windowed frame is already clustered by (keys, bucket): summarising it needs
+    # no further shuffle and does not recompute the input.
+    last = (out.groupBy(*keys, "_bucket")
+            .agg(F.max_by(F.struct(*cols), F.col("_rn")).alias("_last")))
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     edge = last.select(*keys, "_bucket", F.lag("_last").over(wb).alias("_prev_last"))
     out = out.join(edge, [*keys, "_bucket"], "left")
@@ -50,7 +52,9 @@ def positions_across_buckets(df: DataFrame, keys: list[str], bucket: Column, ord
         res = res.withColumn("_frn", F.sum(F.col("_flag").cast("long")).over(
             w.rowsBetween(Window.unboundedPreceding, 0)))
         counts.append(F.count_if(F.col("_flag")).alias("_fcnt"))
-    per = b.groupBy(*keys, "_bucket").agg(*counts)
+    # Summarise the windowed frame (already clustered by keys and bucket) so the
+    # input is computed once.
+    per = res.groupBy(*keys, "_bucket").agg(*counts)
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     per = per.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
