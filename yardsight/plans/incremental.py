@@ -48,9 +48,16 @@ CELL_SCHEMA = T.StructType(
        T.StructField("loaded_by_run_id", T.LongType()),
        T.StructField("business_month", T.StringType())])
 
-# The roll-up is stored in month partitions: a run rewrites the months it touches
-# (untouched cells carried over with their run id), keeping files few and large.
-MONTH = F.date_format(F.col("business_date"), "yyyy-MM")
+
+
+def business_month() -> F.Column:
+    """Storage partition of a roll-up row.
+
+    The roll-up is stored in month partitions: a run rewrites the months it
+    touches (untouched cells carried over with their run id), keeping files
+    few and large.
+    """
+    return F.date_format(F.col("business_date"), "yyyy-MM")
 
 CALENDAR_SCHEMA = T.StructType([
     T.StructField("date_key", T.IntegerType()), T.StructField("date", T.DateType()),
@@ -214,7 +221,7 @@ class IncrementalRollup:
         months = sorted({d.strftime("%Y-%m") for d in days})
         carried = (self.cells.read(record).where(F.col("business_month").isin(*months))
                    .join(touched, ["business_date", "location_id"], "left_anti"))
-        new_parts = rebuilt.withColumn("business_month", MONTH).select(
+        new_parts = rebuilt.withColumn("business_month", business_month()).select(
             *CELL_SCHEMA.fieldNames()).unionByName(carried.select(*CELL_SCHEMA.fieldNames()))
         version = max(int(record["version"]) + 1, run_id)
         written = self.cells.write_version(version, new_parts)
