@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import utc_literal
 from ..operators import (audit, calendar, commands, exceptions, fleet, history, inventory,
-                         movement, replay, stays, telemetry)
+                         lookups, movement, replay, stays, telemetry)
 from ..operators.scanlog import event_sides, item_state, unit_state
 from ..session import pin_utc
 from ..sources.tables import YardTables
@@ -388,3 +388,26 @@ def scan_command_replay(spark: SparkSession, root: str) -> DataFrame:
     return replay.replay_scan_commands(t.scan_commands, t.scan_events, t.scan_exceptions,
                                        t.tagged_units, t.products, t.locations, t.operators,
                                        t.stations)
+
+
+# ---- lookups and board summaries ----------------------------------------------------
+
+def scan_exception_lookup(spark: SparkSession, root: str, unresolved_only: bool = True,
+                          top: int = 100) -> DataFrame:
+    """Newest open rejected scans, decoded for supervisor review."""
+    t = _tables(spark, root)
+    return lookups.scan_exception_lookup(t.scan_exceptions, t.operators, t.stations,
+                                         t.locations, None, unresolved_only, top)
+
+
+def fact_daily_movement(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.fact_daily_movement(daily_movement_rollup(spark, root))
+
+
+def site_list(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.site_list(_tables(spark, root).locations)
+
+
+def inventory_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    t = _tables(spark, root)
+    return lookups.inventory_summary(current_inventory(spark, root, as_of), t.scan_exceptions)
