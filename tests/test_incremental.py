@@ -107,3 +107,20 @@ def test_calendar_gets_only_missing_days(spark):
     cal = job.calendar_table().collect()
     assert sorted(r.date for r in cal) == [dt.date(2025, 3, d) for d in (3, 4, 5)]
     assert len({r.date_key for r in cal}) == len(cal)
+
+
+def test_run_log_feeds_health_signals(spark):
+    from yardsight.functions.time import utc_literal
+    from yardsight.operators.lookups import etl_health
+
+    job = IncrementalRollup(spark, fresh_store(spark, "health"))
+    first = events(spark, [r for r in LOG if r["event_id"] <= 4])
+    job.run(first, units(spark), products(spark), locations(spark), now=NOW)
+    with pytest.raises(RuntimeError):
+        job.run(events(spark, LOG), units(spark), products(spark), locations(spark),
+                now=NOW, fail_before_commit=True)
+    runs = job.run_log()
+    assert [r.status for r in runs.orderBy("run_id").collect()] == ["Succeeded", "Failed"]
+    h = {r.run_id: r for r in etl_health(runs, utc_literal("2099-01-01 00:00:00")).collect()}
+    assert h[2].failed and not h[1].failed
+    assert h[1].late_data and h[1].no_success_last_hour

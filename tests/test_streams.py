@@ -80,3 +80,40 @@ def test_replayed_batch_is_idempotent(spark):
     sink(batch, 0)
     assert not diff(sink.rollup.table().collect(), first)
     assert sink.log.read().count() == 2
+
+
+def test_machine_hourly_stream_late_and_repeated_readings(spark):
+    from decimal import Decimal
+
+    from builders import frame, ts
+    from yardsight.operators.telemetry import machine_hourly, machine_reading_ingest
+    from yardsight.streaming.jobs import MachineHourlySink
+
+    # Made-up telemetry: batch 2 repeats a reading of batch 1 and brings one from an
+    # hour that batch 1 already closed, plus an unknown machine.
+    machines = frame(spark, "machines", [
+        dict(machine_id=1, machine_code="OVN-1", name="oven", machine_type="CoatingOven",
+             location_id=1, modbus_unit_id=1, temp_warn_c=Decimal("245.0"),
+             temp_alarm_c=Decimal("260.0"), is_active=True)])
+
+    def reading(code, rec, temp, status, recv):
+        return dict(machine_code=code, recorded_at_utc=ts(rec), temperature_c=temp,
+                    status_code=status, cycle_count=10, fault_code=0, received_at_utc=ts(recv))
+
+    b1 = [reading("ovn-1 ", "2025-03-01 10:05:00", 250.04, 2, "2025-03-01 10:05:01"),
+          reading("OVN-1", "2025-03-01 11:10:00", 261.0, 3, "2025-03-01 11:10:01")]
+    b2 = [reading("ovn-1 ", "2025-03-01 10:05:00", 250.04, 2, "2025-03-01 10:05:01"),
+          reading("OVN-1", "2025-03-01 10:40:00", 240.0, 1, "2025-03-01 12:00:00"),
+          reading("NOPE", "2025-03-01 10:41:00", 240.0, 1, "2025-03-01 12:00:00")]
+    feed = tempfile.mkdtemp(prefix="telemetry-")
+    for i, rows in enumerate((b1, b2)):
+        frame(spark, "machine_readings", rows).coalesce(1).write.parquet(f"{feed}/f{i}")
+    store = fresh_store(spark, "hourly-test")
+    sink = MachineHourlySink(spark, store, machines)
+    src = read_stream(spark, feed + "/*", "machine_readings", max_files_per_trigger=1)
+    run_stream(src, sink, f"{store}/_checkpoint")
+    everything = frame(spark, "machine_readings", b1 + b2)
+    want = machine_hourly(machine_reading_ingest(everything, machines))
+    assert not diff(sink.table().collect(), want.collect())
+    assert [(r.level, r.temperature_c) for r in sink.alert_log().orderBy("recorded_at_utc")
+            .collect()] == [("Warning", Decimal("250.0")), ("Alarm", Decimal("261.0"))]

@@ -137,6 +137,20 @@ class IncrementalRollup:
         self.calendar = PartitionStore(spark, f"{self.root}/calendar", "year", CALENDAR_SCHEMA)
         self.log = RunLog(spark, f"{self.root}/runlog", process)
 
+    def run_log(self) -> DataFrame:
+        """The run log as a DataFrame (latest state per run; a small control table)."""
+        schema = ("run_id long, process string, status string, started_at timestamp, "
+                  "ended_at timestamp, rows_extracted long, rows_written long, "
+                  "affected_days long, error_message string")
+        rows = []
+        for r in self.log.runs():
+            rows.append((r["run_id"], r["process"], r["status"],
+                         dt.datetime.fromisoformat(r["started_at_utc"]),
+                         dt.datetime.fromisoformat(r["ended_at_utc"]) if r.get("ended_at_utc")
+                         else None, r.get("rows_extracted"), r.get("rows_written"),
+                         r.get("affected_days"), r.get("error_message")))
+        return self.spark.createDataFrame(rows, schema)
+
     def watermark(self) -> int:
         return int(self.cells.commit_record()["meta"].get("watermark", 0))
 
