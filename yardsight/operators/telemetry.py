@@ -26,7 +26,7 @@ def resolve_readings(machine_readings: DataFrame, machines: DataFrame) -> DataFr
     """Raw readings resolved to machine ids with cleaned values (before de-duplication).
 
     Unknown machines and unknown status codes are dropped by the inner join
-    and the status filter, as the gateway contract says.
+    and the status filter, as the gateway does (such rows are never stored).
     """
     m = machines.select("machine_id", F.upper(F.trim(F.col("machine_code"))).alias("_code"))
     r = machine_readings.withColumn("_code", F.upper(F.trim(F.col("machine_code"))))
