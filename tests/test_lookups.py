@@ -43,3 +43,16 @@ def test_project_xy_corners(spark):
                                 "min_lat double, max_lat double, min_lon double, max_lon double")
     got = [(r.x, r.y) for r in project_xy(pts, "lat", "lon", ext, 100, 50, 5).collect()]
     assert got == [(95.0, 5.0), (5.0, 45.0)]
+
+
+def test_session_lookup_needs_active_badge_and_station(spark):
+    from builders import operators_frame, stations_frame
+    from yardsight.operators.lookups import session_lookup
+    ok = session_lookup(operators_frame(spark), stations_frame(spark), locations(spark),
+                        " 1001 ", "hh-01").collect()
+    assert [(r.operator_id, r.station_id, r.default_location_code) for r in ok] == [
+        (7, 1, "S1-DOCK")]
+    assert session_lookup(operators_frame(spark), stations_frame(spark), locations(spark),
+                          "1002", "HH-01").count() == 0
+    assert session_lookup(operators_frame(spark), stations_frame(spark), locations(spark),
+                          "1001", "HH-OLD").count() == 0

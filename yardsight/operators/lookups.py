@@ -129,3 +129,45 @@ def etl_health(runs: DataFrame, now: Column) -> DataFrame:
                             | (F.col("last_success") < now - F.expr("INTERVAL 1 HOUR")))
                            .alias("no_success_last_hour"))
     return flags.crossJoin(stale)
+
+
+def gps_pings_view(pings: DataFrame) -> DataFrame:
+    """Accepted pings with the plant-date key (trucks have no table of their own)."""
+    return pings.select("*", date_key(local_date(F.col("recorded_at_utc"), PLANT_ZONE))
+                        .alias("date_key"))
+
+
+def map_trucks(fleet: DataFrame, locations: DataFrame, width: float = 800.0,
+               height: float = 500.0, pad: float = 20.0) -> DataFrame:
+    """Fleet rows with a position, projected onto a canvas fitted to all sites."""
+    from ..functions.labels import project_xy
+    extent = locations.agg(
+        F.min(F.col("site_latitude").cast("double")).alias("min_lat"),
+        F.max(F.col("site_latitude").cast("double")).alias("max_lat"),
+        F.min(F.col("site_longitude").cast("double")).alias("min_lon"),
+        F.max(F.col("site_longitude").cast("double")).alias("max_lon"))
+    placed = fleet.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return project_xy(placed, "latitude", "longitude", extent, width, height, pad)
+
+
+def session_lookup(operators: DataFrame, stations: DataFrame, locations: DataFrame,
+                   badge: str, station_code: str) -> DataFrame:
+    """The active operator of a badge at an active station, with its default location.
+
+    Both sides are filtered to at most one row before they are combined.
+    """
+    op = operators.where(F.col("is_active")
+                         & (F.upper(F.trim("badge_number")) == badge.strip().upper()))
+    st = stations.where(F.col("is_active")
+                        & (F.upper(F.trim("station_code")) == station_code.strip().upper()))
+    pair = op.select("operator_id", "display_name", "role").crossJoin(
+        F.broadcast(st.select("station_id", "station_code", "default_location_id")))
+    return pair.join(locations.select(F.col("location_id").alias("default_location_id"),
+                                      F.col("location_code").alias("default_location_code")),
+                     "default_location_id", "left")
+
+
+def recent_runs(runs: DataFrame, n: int = 5) -> DataFrame:
+    """Latest runs of the run log with their duration in milliseconds."""
+    ms = (F.unix_millis("ended_at") - F.unix_millis("started_at")).alias("duration_ms")
+    return runs.select("*", ms).orderBy(F.col("run_id").desc()).limit(n)
