@@ -36,8 +36,19 @@ def iana_zone(windows_name: Column) -> Column:
 
 
 def local_time(ts: Column, zone: Column | str) -> Column:
-    zone_col = F.lit(zone) if isinstance(zone, str) else zone
-    return F.from_utc_timestamp(ts, zone_col)
+    """UTC instant rendered in a site zone (IANA id, literal or per-row column).
+
+    A per-row zone column makes Spark resolve the zone for every row; the
+    known site zones get one branch each with a literal zone, resolved once
+    per task, and any other zone falls back to the per-row conversion.
+    """
+    if isinstance(zone, str):
+        return F.from_utc_timestamp(ts, F.lit(zone))
+    expr = None
+    for iana in WINDOWS_TO_IANA.values():
+        branch = F.from_utc_timestamp(ts, F.lit(iana))
+        expr = F.when(zone == iana, branch) if expr is None else expr.when(zone == iana, branch)
+    return expr.otherwise(F.from_utc_timestamp(ts, zone))
 
 
 def local_date(ts: Column, zone: Column | str) -> Column:
