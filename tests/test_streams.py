@@ -117,3 +117,53 @@ def test_machine_hourly_stream_late_and_repeated_readings(spark):
     assert not diff(sink.table().collect(), want.collect())
     assert [(r.level, r.temperature_c) for r in sink.alert_log().orderBy("recorded_at_utc")
             .collect()] == [("Warning", Decimal("250.0")), ("Alarm", Decimal("261.0"))]
+    counts = sink.batch_counts()
+    assert (counts["rows_sent"], counts["rows_stored"], counts["rows_dropped"]) == (3, 1, 2)
+
+
+def test_ping_sink_lands_once_and_quarantines(spark):
+    from builders import frame, ts
+    from yardsight.functions.time import utc_literal
+    from yardsight.streaming.jobs import PingSink
+
+    deliveries = frame(spark, "deliveries", [dict(
+        delivery_id=5, client_request_id="r5", truck_id=1, driver_operator_id=7, from_site_id=1,
+        to_site_id=2, status="Delivered", departed_at_utc=ts("2025-03-01 08:00:00"),
+        arrived_at_utc=ts("2025-03-01 12:00:00"), arrival_location_id=3, item_ids=[10])])
+
+    def ping(i, truck, lat, rec):
+        # Made-up truck positions for the test.
+        return dict(ping_id=i, truck_id=truck, latitude=lat, longitude=-95.0, speed_mph=40.0,
+                    heading_deg=370, recorded_at_utc=ts(rec), received_at_utc=ts(rec))
+
+    store = fresh_store(spark, "ping-test")
+    sink = PingSink(spark, store, deliveries, utc_literal("2025-07-08 00:00:00"))
+    b1 = frame(spark, "gps_pings", [ping(1, 1, 29.5, "2025-03-01 09:00:00"),
+                                    ping(2, 1, float("nan"), "2025-03-01 09:15:00")])
+    b2 = frame(spark, "gps_pings", [ping(1, 1, 29.5, "2025-03-01 09:00:00"),
+                                    ping(3, 9, 29.6, "2025-03-01 09:30:00"),
+                                    ping(4, 1, 29.7, "2025-03-01 13:00:00")])
+    sink(b1, 0)
+    sink(b2, 1)
+    sink(b2, 1)
+    got = {r.ping_id: r for r in sink.pings().collect()}
+    assert sorted(got) == [1, 4]
+    assert got[1].delivery_id == 5 and got[4].delivery_id is None and got[1].heading_deg == 10
+    assert sorted((r.ping_id, r.reject_reason) for r in sink.quarantine().collect()) == [
+        (2, "bad position"), (3, "unknown truck")]
+
+
+def test_unit_state_versions(spark):
+    from builders import event, events, units
+    from yardsight.plans.state import unit_state_table, write_unit_state
+
+    root = fresh_store(spark, "unit-state")
+    log1 = events(spark, [event(1, 10, "Receive", None, 1, "2025-03-01 10:00:00")])
+    log2 = events(spark, [event(1, 10, "Receive", None, 1, "2025-03-01 10:00:00"),
+                          event(2, 10, "CheckOut", 1, None, "2025-03-02 10:00:00")])
+    assert write_unit_state(spark, units(spark), log1, root, 1) == 1
+    assert write_unit_state(spark, units(spark), log2, root, 2) == 2
+    table = unit_state_table(spark, root)
+    now = {r.item_id: r.status for r in table.read().collect()}
+    before = {r.item_id: r.status for r in table.read(1).collect()}
+    assert now[10] == "CheckedOut" and before[10] == "InYard" and now[11] is None
