@@ -135,18 +135,22 @@ def movements_by_type(daily: DataFrame) -> DataFrame:
 def scans_trend_7day(daily: DataFrame) -> DataFrame:
     """Scans per calendar day between the first and last active day, with a 7-day mean.
 
-    The series has one row per day, so its size is bounded by the calendar,
-    not by the log; the trailing window runs over that small series.
+    Each day's scans are sent to the seven dates whose trailing window holds
+    them and averaged there: a plain aggregation, with no window that would
+    pull the whole series into one partition.
     """
-    from pyspark.sql import Window
     bounds = daily.agg(F.min("business_date").alias("lo"), F.max("business_date").alias("hi"))
     days = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi")).alias("business_date"))
-    s = days.join(daily.select("business_date", "scans"), "business_date", "left")
-    w = Window.orderBy(F.unix_date("business_date")).rangeBetween(-6, 0)
-    return s.select("business_date", F.col("scans").cast("long").alias("scans"),
-                    F.avg(F.col("scans").cast("double")).over(w).alias("scans_7day_avg")) \
-        .orderBy("business_date")
+        F.explode(F.sequence("lo", "hi")).alias("business_date"), "hi")
+    spread = daily.select(
+        F.explode(F.sequence(F.col("business_date"), F.date_add("business_date", 6)))
+        .alias("business_date"), F.col("scans").cast("double").alias("s"))
+    avg7 = spread.groupBy("business_date").agg(F.avg("s").alias("scans_7day_avg"))
+    return (days.join(daily.select("business_date", "scans"), "business_date", "left")
+            .join(avg7, "business_date", "left")
+            .select("business_date", F.col("scans").cast("long").alias("scans"),
+                    "scans_7day_avg")
+            .orderBy("business_date"))
 
 
 def scans_vs_prior_week(daily: DataFrame) -> DataFrame:
