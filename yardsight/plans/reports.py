@@ -86,7 +86,7 @@ def item_history(spark: SparkSession, root: str, tag: str | None = None,
     return history.item_history(t.tagged_units, t.scan_events, tag, top)
 
 
-def search_items(spark: SparkSession, root: str, status: str | None = "InYard",
+def search_items(spark: SparkSession, root: str, status: str | None = None,
                  location_code: str | None = None, site_code: str | None = None,
                  top: int = 100) -> DataFrame:
     t = _tables(spark, root)
