@@ -10,12 +10,13 @@ spread over as many join keys as it has days on the road.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import haversine_miles, initial_bearing_deg
 from ..functions.time import date_key, iana_zone, local_date, minute_boundaries, seconds_between
 from ..functions.units import lbs_to_tons, round_half_even
+from .ordered import lag_across_buckets
 
 ROUTE_ARROW = " → "   # separator between from- and to-site codes in a route label
 MAX_SPEED_MPH = 999.0
@@ -193,10 +194,13 @@ def route_legs(pings: DataFrame) -> DataFrame:
         "ping_id", "delivery_id", "recorded_at_utc",
         F.col("latitude").cast("double").alias("lat"),
         F.col("longitude").cast("double").alias("lon"))
-    w = Window.partitionBy("delivery_id").orderBy("recorded_at_utc", "ping_id")
-    p = (p.withColumn("prev_ping_id", F.lag("ping_id").over(w))
-         .withColumn("plat", F.lag("lat").over(w)).withColumn("plon", F.lag("lon").over(w))
-         .withColumn("pts", F.lag("recorded_at_utc").over(w))
+    # Previous ping per delivery, computed in (delivery, day) windows with a boundary
+    # table, so a trip left open for a long time never lands in one task.
+    p = lag_across_buckets(p, ["delivery_id"], F.to_date("recorded_at_utc"),
+                           ["recorded_at_utc", "ping_id"],
+                           ["ping_id", "lat", "lon", "recorded_at_utc"], prefix="_p_")
+    p = (p.withColumnRenamed("_p_ping_id", "prev_ping_id").withColumnRenamed("_p_lat", "plat")
+         .withColumnRenamed("_p_lon", "plon").withColumnRenamed("_p_recorded_at_utc", "pts")
          .where(F.col("prev_ping_id").isNotNull()))
     dist = haversine_miles(F.col("plat"), F.col("plon"), F.col("lat"), F.col("lon"))
     elapsed = seconds_between(F.col("pts"), F.col("recorded_at_utc"))
