@@ -67,3 +67,27 @@ def positions_across_buckets(df: DataFrame, keys: list[str], bucket: Column, ord
     if flag is not None:
         res = res.withColumn(flag_out, F.col("_foff") + F.col("_frn"))
     return res.drop("_bucket", "_rn", "_off", "_frn", "_foff", "_flag")
+
+
+def lead_across_buckets(df: DataFrame, keys: list[str], bucket: Column, order: list[str],
+                        cols: list[str], prefix: str = "next_") -> DataFrame:
+    """Add ``prefix + c`` = value of c on the next row per key in ``order``.
+
+    Rows are windowed per (key, bucket); the last row of a bucket takes the
+    first row of the key's next non-empty bucket from a small boundary table.
+    """
+    b = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    out = (b.withColumn("_rn", F.row_number().over(w))
+           .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
+    for c in cols:
+        out = out.withColumn(prefix + c, F.lead(c).over(w))
+    firsts = out.where(F.col("_rn") == 1).select(*keys, "_bucket",
+                                                 F.struct(*cols).alias("_first"))
+    wb = Window.partitionBy(*keys).orderBy("_bucket")
+    edge = firsts.select(*keys, "_bucket", F.lead("_first").over(wb).alias("_next_first"))
+    out = out.join(edge, [*keys, "_bucket"], "left")
+    for c in cols:
+        out = out.withColumn(prefix + c, F.when(F.col("_is_last"), F.col(f"_next_first.{c}"))
+                             .otherwise(F.col(prefix + c)))
+    return out.drop("_next_first", "_bucket", "_rn", "_is_last")

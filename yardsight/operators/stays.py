@@ -8,20 +8,29 @@ ends a stay without starting one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import date_key, local_date, minute_boundaries
+from .ordered import lead_across_buckets
 from .quantiles import exact_percentile
-from .scanlog import events_by_item, located
+from .scanlog import distinct_events, located
 
 PROCESS_LOCATION_TYPES = ("Dock", "Bay", "Staging", "Quarantine")
 
 
 def location_stays(scan_events: DataFrame, locations: DataFrame, as_of: Column) -> DataFrame:
-    ev = events_by_item(scan_events, "event_id", "item_id", "to_location_id", "scanned_at_utc")
-    w = Window.partitionBy("item_id").orderBy("scanned_at_utc", "event_id")
-    nxt = ev.withColumn("departed_at_utc", F.lead("scanned_at_utc").over(w))
+    """One row per stay; the next event per unit is found in (unit, month) windows.
+
+    Windows per (unit, month) plus a boundary table (first event of the
+    unit's next active month) spread even a unit with a very long history
+    over many tasks; de-duplication hashes on all columns, not on the unit.
+    """
+    ev = distinct_events(scan_events, "event_id", "item_id", "to_location_id", "scanned_at_utc")
+    month = F.trunc(F.to_date("scanned_at_utc"), "month")
+    nxt = (lead_across_buckets(ev, ["item_id"], month, ["scanned_at_utc", "event_id"],
+                               ["scanned_at_utc"], prefix="_next_")
+           .withColumnRenamed("_next_scanned_at_utc", "departed_at_utc"))
     locs = located(locations).select(F.col("location_id").alias("to_location_id"), "zone")
     stays = nxt.join(locs, "to_location_id", "inner")
     end = F.coalesce(F.col("departed_at_utc"), as_of)
