@@ -1,9 +1,9 @@
 """The accepted scan log: de-duplication, in/out sides, unit state.
 
 The log is append-only and may contain exact copies of a row (same
-event_id).  Copies always share their item_id, so de-duplicating on
-(item_id, event_id) after partitioning by item_id costs no extra shuffle
-for any item-keyed step that follows (state fold, stay windows).
+event_id).  Copies are exact, so a hash ``distinct`` over any projection
+that keeps event_id collapses them; hashing on all columns also spreads a
+unit with a very long history over many tasks.
 """
 
 from __future__ import annotations
@@ -31,18 +31,6 @@ def distinct_events(scan_events: DataFrame, *cols: str) -> DataFrame:
     return df.distinct()
 
 
-def events_by_item(scan_events: DataFrame, *cols: str) -> DataFrame:
-    """Distinct events hash-partitioned by item_id.
-
-    Downstream item windows and item aggregations reuse this partitioning,
-    so de-duplication and the item step share one shuffle.
-    """
-    if cols and not {"event_id", "item_id"} <= set(cols):
-        raise ValueError("the projection must keep event_id and item_id")
-    df = scan_events.select(*cols) if cols else scan_events
-    return df.repartition("item_id").distinct()
-
-
 def located(locations: DataFrame) -> DataFrame:
     """Locations with the IANA zone of their site (small reference table)."""
     return locations.withColumn("zone", iana_zone(F.col("time_zone_id")))
