@@ -91,3 +91,27 @@ def lead_across_buckets(df: DataFrame, keys: list[str], bucket: Column, order: l
         out = out.withColumn(prefix + c, F.when(F.col("_is_last"), F.col(f"_next_first.{c}"))
                              .otherwise(F.col(prefix + c)))
     return out.drop("_next_first", "_bucket", "_rn", "_is_last")
+
+
+def ffill_across_buckets(df: DataFrame, keys: list[str], bucket: Column, order: list[str],
+                         value: str, out: str) -> DataFrame:
+    """Add ``out`` = the last non-null ``value`` strictly before each row, per key.
+
+    Inside a (key, bucket) window the carried value comes from earlier rows
+    of the bucket; otherwise from the latest non-null value of the key's
+    earlier buckets, found on a small (key, bucket) table.
+    """
+    b = df.withColumn("_bucket", bucket)
+    w = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    res = b.withColumn("_in", F.last(value, ignorenulls=True).over(w))
+    lasts = (res.groupBy(*keys, "_bucket")
+             .agg(F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*order)))
+                  .alias("_bl")))
+    wb = (Window.partitionBy(*keys).orderBy("_bucket")
+          .rowsBetween(Window.unboundedPreceding, -1))
+    carried = lasts.select(*keys, "_bucket",
+                           F.last("_bl", ignorenulls=True).over(wb).alias("_carried"))
+    res = res.join(carried, [*keys, "_bucket"], "left")
+    return (res.withColumn(out, F.coalesce(F.col("_in"), F.col("_carried")))
+            .drop("_in", "_carried", "_bucket"))
