@@ -61,13 +61,6 @@ def date_key(d: Column) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
-def hour_boundaries(start: Column, end: Column) -> Column:
-    """Whole hours from the start of start's hour to the start of end's hour."""
-    a = F.unix_seconds(F.date_trunc("HOUR", start))
-    b = F.unix_seconds(F.date_trunc("HOUR", end))
-    return ((b - a) / F.lit(3600)).cast("long")
-
-
 def days_since(ts: Column, as_of: Column) -> Column:
     """Hour boundaries crossed between ts and as_of, integer-divided by 24."""
     a = F.unix_seconds(F.date_trunc("HOUR", ts))
