@@ -180,7 +180,9 @@ class IncrementalRollup:
                locations: DataFrame, fail_before_commit: bool) -> dict[str, Any]:
         record = self.cells.commit_record()
         low = int(record["meta"].get("watermark", 0))
-        top = log.agg(F.max("event_id")).first()[0]
+        # Only ids above the watermark can raise the bound; the filter reaches the parquet
+        # scan, so row groups of an arrival-ordered log below it are skipped.
+        top = log.where(F.col("event_id") > low).agg(F.max("event_id")).first()[0]
         high = max(low, int(top) if top is not None else low)
         meta = {"watermark": high, "run_id": run_id}
         if high == low:
