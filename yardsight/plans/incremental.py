@@ -228,6 +228,9 @@ class IncrementalRollup:
             (t >= utc_literal(dt.datetime.combine(lo_day, dt.time(0)) - dt.timedelta(days=1)))
             & (t < utc_literal(dt.datetime.combine(hi_day, dt.time(0)) + dt.timedelta(days=2)))
             & F.to_date(t).isin(*utc_days))
+        if "scan_date" in full_log.columns:
+            # A log partitioned by UTC scan date is pruned to just those partitions.
+            window = window.where(F.col("scan_date").isin(*utc_days))
         sides = event_sides(categorized_events(window, tagged_units, products), locations)
         written_obs = Observation("written")
         rebuilt = (aggregate_sides(sides.join(touched, ["business_date", "location_id"],
