@@ -1,13 +1,13 @@
 -- Per UTC arrival day: events, distinct business days touched, late events, largest lag.
 WITH ev AS (SELECT DISTINCT event_id, from_location_id, to_location_id, scanned_at_utc, received_at_utc FROM scan_events),
 e AS (
-    SELECT CAST(received_at_utc AS DATE) AS arrival_date, count(*) AS events,
+    SELECT CAST(timezone('UTC', received_at_utc) AS DATE) AS arrival_date, count(*) AS events,
         count(*) FILTER (WHERE epoch_us(received_at_utc) - epoch_us(scanned_at_utc) > 3600000000) AS late_events,
         max((epoch_us(received_at_utc) - epoch_us(scanned_at_utc)) / 3.6e9) AS max_lag_hours
     FROM ev GROUP BY 1
 ),
 t AS (
-    SELECT CAST(ev.received_at_utc AS DATE) AS arrival_date,
+    SELECT CAST(timezone('UTC', ev.received_at_utc) AS DATE) AS arrival_date,
         count(DISTINCT CAST(timezone(CASE l.time_zone_id
             WHEN 'Central Standard Time' THEN 'America/Chicago'
             WHEN 'Mountain Standard Time' THEN 'America/Denver'

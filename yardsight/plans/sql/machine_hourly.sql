@@ -8,8 +8,8 @@ WITH r AS (
     JOIN machines m ON m.machine_code = upper(trim(r.machine_code))
     WHERE r.status_code BETWEEN 0 AND 4
 )
-SELECT machine_id, date_trunc('hour', recorded_at_utc) AS hour_start_utc,
-    CAST(strftime(CAST(timezone('America/Chicago', date_trunc('hour', recorded_at_utc)) AS DATE), '%Y%m%d') AS INTEGER) AS date_key,
+SELECT machine_id, timezone('UTC', date_trunc('hour', timezone('UTC', recorded_at_utc))) AS hour_start_utc,
+    CAST(strftime(CAST(timezone('America/Chicago', timezone('UTC', date_trunc('hour', timezone('UTC', recorded_at_utc)))) AS DATE), '%Y%m%d') AS INTEGER) AS date_key,
     count(*) AS samples,
     CAST(round(avg(temperature_c), 1) AS DECIMAL(6,1)) AS avg_temperature_c,
     max(temperature_c) AS max_temperature_c,

@@ -7,7 +7,7 @@ WITH r AS (
     WHERE r.status_code BETWEEN 0 AND 4
 ),
 h AS (
-    SELECT machine_id, date_trunc('hour', recorded_at_utc) AS hour_start_utc, count(*) AS samples,
+    SELECT machine_id, timezone('UTC', date_trunc('hour', timezone('UTC', recorded_at_utc))) AS hour_start_utc, count(*) AS samples,
         CAST(round(avg(temperature_c), 1) AS DECIMAL(6,1)) AS avg_t, max(temperature_c) AS max_t,
         CAST(round(avg(CASE WHEN status_code = 2 THEN 100.0 ELSE 0 END), 1) AS DECIMAL(5,1)) AS running_pct,
         count(*) FILTER (WHERE status_code = 3) AS fault_samples
