@@ -13,7 +13,7 @@ j AS (
         CASE WHEN s.last_ev.t IN ('Receive','CheckIn','Move','Deliver') THEN s.last_ev.l END AS location_id,
         u.pieces, CAST(round(u.weight_lbs / 2000, 3) AS DECIMAL(12,3)) AS weight_tons,
         s.last_moved_at_utc,
-        CAST(date_diff('hour', s.last_moved_at_utc, TIMESTAMPTZ '2025-07-08 00:00:00+00') // 24 AS INTEGER) AS days_since_last_move
+        CAST(date_diff('hour', timezone('UTC', s.last_moved_at_utc), TIMESTAMP '2025-07-08 00:00:00') // 24 AS INTEGER) AS days_since_last_move
     FROM tagged_units u JOIN st s ON s.item_id = u.item_id
 )
 SELECT *,

@@ -7,7 +7,7 @@ st AS (
 ),
 y AS (
     SELECT s.last_ev.l AS location_id, t.pieces, t.weight_lbs,
-        CAST(date_diff('hour', s.last_moved_at_utc, TIMESTAMPTZ '2025-07-08 00:00:00+00') // 24 AS INTEGER) AS days
+        CAST(date_diff('hour', timezone('UTC', s.last_moved_at_utc), TIMESTAMP '2025-07-08 00:00:00') // 24 AS INTEGER) AS days
     FROM tagged_units t JOIN st s ON s.item_id = t.item_id
     WHERE s.last_ev.t IN ('Receive','CheckIn','Move','Deliver')
 ),

@@ -14,5 +14,5 @@ u AS (
 )
 SELECT u.item_id, u.tag_id, p.product_code, p.category, u.heat_number, u.pieces, u.weight_lbs, u.status,
     l.location_code, l.site_code, u.last_moved_at_utc,
-    CAST(date_diff('hour', u.last_moved_at_utc, TIMESTAMPTZ '2025-07-08 00:00:00+00') // 24 AS INTEGER) AS days_since_last_move
+    CAST(date_diff('hour', timezone('UTC', u.last_moved_at_utc), TIMESTAMP '2025-07-08 00:00:00') // 24 AS INTEGER) AS days_since_last_move
 FROM u LEFT JOIN products p ON p.product_id = u.product_id LEFT JOIN locations l ON l.location_id = u.location_id

@@ -6,7 +6,7 @@ st AS (
 ),
 y AS (
     SELECT u.*, s.last_ev.l AS location_id, s.last_moved_at_utc,
-        CAST(date_diff('hour', s.last_moved_at_utc, TIMESTAMPTZ '2025-07-08 00:00:00+00') // 24 AS INTEGER) AS days
+        CAST(date_diff('hour', timezone('UTC', s.last_moved_at_utc), TIMESTAMP '2025-07-08 00:00:00') // 24 AS INTEGER) AS days
     FROM tagged_units u JOIN st s ON s.item_id = u.item_id
     WHERE s.last_ev.t IN ('Receive','CheckIn','Move','Deliver')
 )

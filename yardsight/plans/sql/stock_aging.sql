@@ -7,7 +7,7 @@ st AS (
 ),
 u AS (
     SELECT CAST(round(t.weight_lbs / 2000, 3) AS DECIMAL(12,3)) AS tons,
-        date_diff('hour', s.last_moved_at_utc, TIMESTAMPTZ '2025-07-08 00:00:00+00') // 24 AS days
+        date_diff('hour', timezone('UTC', s.last_moved_at_utc), TIMESTAMP '2025-07-08 00:00:00') // 24 AS days
     FROM tagged_units t JOIN st s ON s.item_id = t.item_id
     WHERE s.last_ev.t IN ('Receive','CheckIn','Move','Deliver')
 )
