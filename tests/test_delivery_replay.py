@@ -36,7 +36,7 @@ def run(spark, starts, completes):
 def test_start_lists_every_tag_problem(spark):
     a, *_ = run(spark, [start(1, "r1", ["BX10", "BX11", "NOPE"], "2025-03-05 08:00:00")], [])
     assert a[1].outcome == "Rejected"
-    assert a[1].message == "NOPE is not registered; BX11 is CheckedOut"
+    assert a[1].message == "NOPE unregistered; BX11 status=CheckedOut"
 
 
 def test_truck_rule_duplicate_and_complete(spark):
@@ -52,13 +52,13 @@ def test_truck_rule_duplicate_and_complete(spark):
         complete(8, "zz", 2, "2025-03-08 09:00:00"),
     ])
     assert (a[1].outcome, a[1].delivery_id) == ("Accepted", 1)
-    assert a[2].message == "Truck 1 is already on an active delivery."
+    assert a[2].message == "truck-busy truck=1 delivery=1"
     assert a[3].outcome == "Duplicate"
-    assert (a[4].outcome, a[4].message) == ("Accepted", "Delivery #1 unloaded at S2-BAY.")
+    assert (a[4].outcome, a[4].message) == ("Accepted", "unloaded at=S2-BAY")
     assert a[5].outcome == "Duplicate"
-    assert a[6].outcome == "Rejected" and "BX12 is not at S2" in a[6].message
-    assert a[7].message == "Delivery does not exist."
-    assert a[8].message == "Delivery does not exist."
+    assert a[6].outcome == "Rejected" and "BX12 not-at site=S2" in a[6].message
+    assert a[7].message == "unknown-delivery"
+    assert a[8].message == "unknown-delivery"
     ev = {(r.item_id, r.event_type): r for r in
           delivery_scan_events(ans, s, c, events(spark, HISTORY), units(spark)).collect()}
     assert ev[(10, "LoadTruck")].from_location_id == 1
@@ -68,4 +68,15 @@ def test_truck_rule_duplicate_and_complete(spark):
 def test_complete_at_wrong_site_is_rejected(spark):
     a, *_ = run(spark, [start(1, "r1", ["BX10"], "2025-03-05 08:00:00")],
                 [complete(2, "r1", 2, "2025-03-06 08:00:00")])
-    assert a[2].message == "Arrival location is not at the delivery's destination site."
+    assert a[2].message == "other-site"
+
+
+def test_start_is_checked_again_after_a_rejection(spark):
+    a, ans, s, c = run(spark, [
+        start(1, "r1", ["BX11"], "2025-03-05 08:00:00"),
+        start(2, "r1", [" bx10", "BX10\r\n", ""], "2025-03-05 08:05:00"),
+        start(3, "r1", ["BX10"], "2025-03-05 08:06:00"),
+    ], [])
+    assert [a[n].outcome for n in (1, 2, 3)] == ["Rejected", "Accepted", "Duplicate"]
+    loads = delivery_scan_events(ans, s, c, events(spark, HISTORY), units(spark)).collect()
+    assert [r.item_id for r in loads] == [10]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -30,13 +31,17 @@ LATER = [event(6, 10, "Move", 2, 99, "2025-03-05 08:00:00", op=404),
 
 def write_files(spark, folder, batches, start=0):
     for i, rows in enumerate(batches, start):
-        events(spark, rows).coalesce(1).write.parquet(os.path.join(folder, f"f{i:03d}"))
+        events(spark, rows).coalesce(1).write.parquet(f"{folder}/{i}")
+        # One more file of the table, as a feed lands it.
+        os.makedirs(f"{folder}/scan_events.parquet", exist_ok=True)
+        part, = glob.glob(f"{folder}/{i}/part-*.parquet")
+        os.link(part, f"{folder}/scan_events.parquet/{i}.parquet")
 
 
 def drain(spark, feed, store):
     sink = ScanLogSink(spark, store, units(spark), products(spark), operators_frame(spark),
                        locations(spark))
-    src = read_stream(spark, feed + "/*", "scan_events", max_files_per_trigger=1)
+    src = read_stream(spark, feed, "scan_events", max_files_per_trigger=1)
     run_stream(src, sink, f"{store}/_checkpoint")
     return sink
 
@@ -107,10 +112,11 @@ def test_machine_hourly_stream_late_and_repeated_readings(spark):
           reading("NOPE", "2025-03-01 10:41:00", 240.0, 1, "2025-03-01 12:00:00")]
     feed = tempfile.mkdtemp(prefix="telemetry-")
     for i, rows in enumerate((b1, b2)):
-        frame(spark, "machine_readings", rows).coalesce(1).write.parquet(f"{feed}/f{i}")
+        frame(spark, "machine_readings", rows).coalesce(1).write.mode("append").parquet(
+            f"{feed}/machine_readings.parquet")
     store = fresh_store(spark, "hourly-test")
     sink = MachineHourlySink(spark, store, machines)
-    src = read_stream(spark, feed + "/*", "machine_readings", max_files_per_trigger=1)
+    src = read_stream(spark, feed, "machine_readings", max_files_per_trigger=1)
     run_stream(src, sink, f"{store}/_checkpoint")
     everything = frame(spark, "machine_readings", b1 + b2)
     want = machine_hourly(machine_reading_ingest(everything, machines))

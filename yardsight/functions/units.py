@@ -82,3 +82,8 @@ def round_half_even(x: Column, digits: int) -> Column:
     """
     scale = float(10 ** digits)
     return F.bround(x * F.lit(scale), 0) / F.lit(scale)
+
+
+def exact_tons(lbs: Column) -> Column:
+    """Summed pounds as tons, rounded half up to three places."""
+    return F.round(lbs.cast("decimal(24,2)") * F.lit(0.0005).cast("decimal(5,4)"), 3).cast("decimal(22,3)")

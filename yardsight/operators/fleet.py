@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.units import exact_tons
 from ..functions.geo import haversine_miles, initial_bearing_deg
 from ..functions.time import date_key, iana_zone, local_date, minute_boundaries, seconds_between
 from ..functions.units import lbs_to_tons, round_half_even
@@ -98,7 +99,9 @@ def classify_pings(gps_pings: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def clean_ping_values(p: DataFrame) -> DataFrame:
-    speed = F.least(F.greatest(F.col("speed_mph"), F.lit(0.0)), F.lit(MAX_SPEED_MPH))
+    # greatest and least skip nulls, but a missing speed stays missing.
+    speed = F.when(F.col("speed_mph").isNotNull(),
+                   F.least(F.greatest(F.col("speed_mph"), F.lit(0.0)), F.lit(MAX_SPEED_MPH)))
     return p.select(
         "ping_id", "truck_id",
         round_half_even(F.col("latitude"), 6).cast("decimal(9,6)").alias("latitude"),
@@ -211,3 +214,40 @@ def route_legs(pings: DataFrame) -> DataFrame:
         .alias("bearing_deg"),
         elapsed.alias("elapsed_s"),
         F.when(elapsed != 0, dist / (elapsed / 3600.0)).alias("implied_mph"))
+
+
+def truck_map_points(gps_pings: DataFrame, deliveries: DataFrame, trucks: DataFrame) -> DataFrame:
+    """Every distinct accepted position of each truck, with the truck's code where it is known."""
+    known = deliveries.select("truck_id").distinct()
+    ok = gps_pings.where(~_bad_position()).join(known, "truck_id", "left_semi")
+    points = clean_ping_values(ok).select("truck_id", "latitude", "longitude").distinct()
+    return points.join(trucks.select("truck_id", "truck_code"), "truck_id", "left").select(
+        "truck_id", "truck_code", "latitude", "longitude")
+
+
+def delivery_shortages(deliveries: DataFrame, scan_events: DataFrame, tagged_units: DataFrame) -> DataFrame:
+    """Each delivery's load list against its load and unload scans.
+
+    Lists and scans are reduced to one row per delivery and unit before they are
+    joined on both, so neither a long list nor a much scanned unit is one task's work.
+    """
+    key = ["delivery_id", "item_id"]
+    listed = (deliveries.select("delivery_id", F.explode("item_ids").alias("item_id"))
+              .where(F.col("item_id").isNotNull()).distinct().withColumn("listed", F.lit(True)))
+    scanned = (scan_events.where(F.col("event_type").isin("LoadTruck", "Deliver") & F.col("delivery_id").isNotNull())
+               .groupBy(*key).agg(F.bool_or(F.col("event_type") == "LoadTruck").alias("loaded"),
+                                  F.bool_or(F.col("event_type") == "Deliver").alias("unloaded")))
+    units = (listed.join(scanned, key, "full")
+             .join(deliveries.select("delivery_id", "status"), "delivery_id")
+             .join(tagged_units.select("item_id", "weight_lbs"), "item_id", "left"))
+    on_list, unloaded = F.coalesce("listed", F.lit(False)), F.coalesce("unloaded", F.lit(False))
+    missing = on_list & ~unloaded & (F.col("status") == "Delivered")
+    counts = units.groupBy("delivery_id").agg(
+        F.count_if(on_list).alias("listed"), F.count_if(on_list & F.col("loaded")).alias("loaded"),
+        F.count_if(on_list & unloaded).alias("unloaded"), F.count_if(~on_list).alias("unlisted"),
+        F.count_if(missing).alias("missing"), F.sum(F.when(missing, F.col("weight_lbs"))).alias("lbs"))
+    zero = F.lit(0).cast("long")
+    return deliveries.select("delivery_id", "status").join(counts, "delivery_id", "left").select(
+        "delivery_id", "status", *[F.coalesce(c, zero).alias(c) for c in
+                                   ("listed", "loaded", "unloaded", "unlisted", "missing")],
+        exact_tons(F.coalesce("lbs", F.lit(0))).alias("missing_tons"))

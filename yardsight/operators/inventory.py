@@ -128,10 +128,11 @@ def items_overdue(tagged_units: DataFrame, scan_events: DataFrame, products: Dat
         .where(F.col("days_since_last_move") >= threshold)
     locs = located(locations).select("location_id", "site_code", "location_code",
                                      F.col("name").alias("location_name"), "zone")
-    if site_code is not None:
-        locs = locs.where(F.upper(F.trim(F.col("site_code"))) == site_code.strip().upper())
     prods = products.select("product_id", "product_code", "category", "description")
-    out = units.join(prods, "product_id", "inner").join(locs, "location_id", "inner")
+    # A unit whose location or product is unknown is overdue all the same.
+    out = units.join(prods, "product_id", "left").join(locs, "location_id", "left")
+    if site_code is not None:
+        out = out.where(F.upper(F.trim(F.col("site_code"))) == site_code.strip().upper())
     local = round_to_second(local_time(F.col("last_moved_at_utc"), F.col("zone")))
     return out.select(
         "site_code", "location_code", "location_name", "tag_id", "product_code", "category",

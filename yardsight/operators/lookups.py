@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.codes import upper_trim
 from ..functions.time import PLANT_ZONE, date_key, local_date
 from .movement import ROLLUP_COLUMNS
 
@@ -51,8 +52,8 @@ def items_at_location(current_inventory: DataFrame, location_id: int) -> DataFra
 
 def scan_exception_lookup(scan_exceptions: DataFrame, operators: DataFrame,
                           stations: DataFrame, locations: DataFrame, since: Column | None = None,
-                          unresolved_only: bool = False, top: int = 100) -> DataFrame:
-    """Decoded rejected scans, newest first, with optional time and open filters."""
+                          unresolved_only: bool = False, top: int | None = None) -> DataFrame:
+    """Decoded rejected scans, newest first: all of them, or the ``top`` newest."""
     e = scan_exceptions
     if since is not None:
         e = e.where(F.col("occurred_at_utc") >= since)
@@ -62,11 +63,11 @@ def scan_exception_lookup(scan_exceptions: DataFrame, operators: DataFrame,
                 "operator_id", "left")
          .join(stations.select("station_id", "station_code"), "station_id", "left")
          .join(locations.select("location_id", "location_code"), "location_id", "left"))
-    return (e.select("exception_id", "occurred_at_utc", "exception_type", "attempted_action",
-                     "raw_tag", "message", "operator_name", "station_code", "location_code",
-                     "resolved_at_utc", "resolved_by")
-            .orderBy(F.col("occurred_at_utc").desc(), F.col("exception_id").desc())
-            .limit(max(1, min(1000, int(top)))))
+    out = (e.select("exception_id", "occurred_at_utc", "exception_type", "attempted_action",
+                    "raw_tag", "message", "operator_name", "station_code", "location_code",
+                    "resolved_at_utc", "resolved_by")
+           .orderBy(F.col("occurred_at_utc").desc(), F.col("exception_id").desc()))
+    return out if top is None else out.limit(max(1, int(top)))
 
 
 def scan_exceptions_view(scan_exceptions: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def inventory_summary(current_inventory: DataFrame, scan_exceptions: DataFrame)
 
 def clean_tag_list(tags: Column, limit: int = 200) -> Column:
     """struct(tags, error): trimmed upper-case tags, blanks dropped, repeats removed."""
-    cleaned = F.array_distinct(F.filter(F.transform(tags, lambda t: F.upper(F.trim(t))),
+    cleaned = F.array_distinct(F.filter(F.transform(tags, upper_trim),
                                         lambda t: t != ""))
     error = F.when(F.size(cleaned) > limit,
                    F.lit(f"A delivery can carry at most {limit} tags."))

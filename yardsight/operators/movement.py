@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.units import lbs_to_tons
-from .scanlog import event_sides, unit_categories
+from .scanlog import distinct_events, event_sides, unit_categories
 
 CELL_KEY = ["business_date", "location_id", "product_category"]
 
@@ -41,12 +41,11 @@ def categorized_events(scan_events: DataFrame, tagged_units: DataFrame,
                        products: DataFrame) -> DataFrame:
     """Distinct events with the product category of their unit.
 
-    The join on item_id and the de-duplication on (item_id, event_id)
-    share the item_id partitioning, so the log is shuffled once.
+    Copies are removed first, hashed on all columns.  The join on item_id then
+    stands alone, so adaptive execution can split a unit with much of the log.
     """
-    ev = scan_events.select(*_EVENT_COLS)
-    return (ev.join(unit_categories(tagged_units, products), "item_id", "inner")
-            .distinct())
+    ev = distinct_events(scan_events, *_EVENT_COLS)
+    return ev.join(unit_categories(tagged_units, products), "item_id", "inner")
 
 
 def aggregate_sides(sides: DataFrame) -> DataFrame:

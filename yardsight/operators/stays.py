@@ -8,10 +8,11 @@ ends a stay without starting one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import date_key, local_date, minute_boundaries
+from ..functions.units import exact_tons
 from .ordered import lead_across_buckets
 from .quantiles import exact_percentile
 from .scanlog import distinct_events, located
@@ -84,3 +85,30 @@ def dwell_quantiles_approx(stays: DataFrame, accuracy: int = 10000) -> DataFrame
         F.count(F.lit(1)).alias("closed_stays"),
         F.percentile_approx("h", F.lit(0.5), accuracy).alias("p50_dwell_hours"),
         F.percentile_approx("h", F.lit(0.9), accuracy).alias("p90_dwell_hours"))
+
+
+def stock_level_daily(stays: DataFrame, tagged_units: DataFrame, locations: DataFrame,
+                      as_of: Column) -> DataFrame:
+    """Units and tons on hand at each location at the end of every local day before ``as_of``.
+
+    A stay counts from its local day of arrival up to the day before it ends.  Arrivals
+    and departures are summed per location and day first; running sums over those few
+    rows then give the levels, and each lasts until the next change.
+    """
+    zones = located(locations).select("location_id", "zone")
+    end = F.least(F.coalesce("departed_at_utc", as_of), as_of)
+    s = (stays.join(zones, "location_id").join(tagged_units.select("item_id", "weight_lbs"), "item_id", "left")
+         .select("location_id", F.coalesce("weight_lbs", F.lit(0)).alias("lbs"),
+                 local_date(F.col("arrived_at_utc"), F.col("zone")).alias("first"),
+                 local_date(end, F.col("zone")).alias("after"))
+         .where(F.col("first") < F.col("after")))
+    change = F.explode(F.array(F.struct(F.col("first").alias("day"), F.lit(1).alias("sign")),
+                               F.struct(F.col("after").alias("day"), F.lit(-1).alias("sign"))))
+    changes = (s.select("location_id", "lbs", change.alias("c")).groupBy("location_id", F.col("c.day").alias("day"))
+               .agg(F.sum("c.sign").alias("units"), F.sum(F.col("lbs") * F.col("c.sign")).alias("lbs")))
+    by_day = Window.partitionBy("location_id").orderBy("day")
+    levels = changes.select("location_id", "day", F.sum("units").over(by_day).alias("units"),
+                            F.sum("lbs").over(by_day).alias("lbs"), F.lead("day").over(by_day).alias("next"))
+    return levels.where(F.col("units") > 0).select(
+        "location_id", F.explode(F.sequence(F.col("day"), F.date_sub("next", 1))).alias("stock_date"),
+        F.col("units").cast("long").alias("units"), exact_tons(F.col("lbs")).alias("tons"))

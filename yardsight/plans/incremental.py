@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -107,11 +108,23 @@ class RunLog:
         run = dict(run)
         run["seq"] = run.get("seq", 0) + 1
         name = f"run-{run['run_id']:012d}-{run['seq']:03d}.json"
-        self.files.write_text_atomic(f"{self.root}/{name}", json.dumps(run, sort_keys=True))
+        # Of two starters only one can create the first file of a run.
+        try:
+            self.files.create_text(f"{self.root}/{name}", json.dumps(run, sort_keys=True))
+        except Exception as exc:
+            if self.files.exists(f"{self.root}/{name}"):
+                raise RunInProgress(f"run {run['run_id']} belongs to another starter") from exc
+            raise
         return run
 
-    def begin(self, now: dt.datetime) -> dict[str, Any]:
+    def begin(self, now: dt.datetime, committed: dict[str, Any] | None = None) -> dict[str, Any]:
+        """Starts a run; ``committed`` is what the last commit says of the run that made it."""
         runs = self.runs()
+        for n, r in enumerate(runs):
+            # A run that stopped between its commit and its last log entry has succeeded.
+            if committed and r["status"] == "Running" and r["run_id"] == committed.get("run_id"):
+                runs[n] = self.write({**r, **committed.get("stats", {}), "status": "Succeeded",
+                                      "ended_at_utc": _iso(now)})
         for r in runs:
             if r["status"] != "Running":
                 continue
@@ -165,7 +178,7 @@ class IncrementalRollup:
             fail_before_commit: bool = False) -> dict[str, Any]:
         """One incremental run; returns its final run-log record."""
         now = now or _utcnow()
-        run = self.log.begin(now)
+        run = self.log.begin(now, self.cells.commit_record()["meta"])
         try:
             stats = self._apply(run["run_id"], scan_events, tagged_units, products, locations,
                                 fail_before_commit)
@@ -189,8 +202,9 @@ class IncrementalRollup:
             # Nothing new: succeed, write nothing, still record the (unchanged) watermark.
             if fail_before_commit:
                 raise RuntimeError("stopped before commit")
-            self.cells.publish(record["version"], [], meta)
-            return {"rows_extracted": 0, "rows_written": 0, "affected_days": 0}
+            stats = {"rows_extracted": 0, "rows_written": 0, "affected_days": 0}
+            self.cells.publish(record["version"], [], {**meta, "stats": stats})
+            return stats
         extract_obs = Observation("extracted")
         new = (log.where((F.col("event_id") > low) & (F.col("event_id") <= high))
                .observe(extract_obs, F.count(F.lit(1)).alias("rows")))
@@ -206,18 +220,19 @@ class IncrementalRollup:
         """Rebuild the cells touched by ``new`` from ``full_log`` and publish them with ``meta``."""
         record = self.cells.commit_record()
         ev_cols = ["event_id", "from_location_id", "to_location_id", "scanned_at_utc"]
-        # Touched cells are bounded by days x locations (a fixed-size dimension), never by
-        # the log volume, so the key set is brought back once and reused for the semi-join.
-        touched_rows = (event_sides(new.select(*ev_cols), locations)
-                        .select("business_date", "location_id").distinct().collect())
+        # The touched cells stay a table, written once; only their days come to the driver.
+        cells_at = f"{self.root}/touched/{uuid.uuid4().hex}"
+        (event_sides(new.select(*ev_cols), locations).select("business_date", "location_id").distinct()
+         .write.parquet(cells_at))
+        touched = self.spark.read.parquet(cells_at)
         extracted = int(extract_obs.get.get("rows", 0)) if extract_obs is not None else None
-        days = sorted({r[0] for r in touched_rows})
+        days = sorted(r[0] for r in touched.select("business_date").distinct().collect())
         if not days:
             if fail_before_commit:
                 raise RuntimeError("stopped before commit")
-            self.cells.publish(record["version"], [], meta)
-            return {"rows_extracted": extracted, "rows_written": 0, "affected_days": 0}
-        touched = self.spark.createDataFrame(touched_rows, "business_date date, location_id int")
+            stats = {"rows_extracted": extracted, "rows_written": 0, "affected_days": 0}
+            self.cells.publish(record["version"], [], {**meta, "stats": stats})
+            return stats
         lo_day, hi_day = days[0], days[-1]
         # A local business day lies within one UTC day either side of its date; read
         # only those UTC days (the range bound lets parquet skip row groups, the day
@@ -248,10 +263,10 @@ class IncrementalRollup:
         self._extend_calendar(version, lo_day, hi_day)
         if fail_before_commit:
             raise RuntimeError("stopped before commit")
-        self.cells.publish(version, written, meta,
+        stats = {"rows_extracted": extracted, "rows_written": rows_written, "affected_days": len(days)}
+        self.cells.publish(version, written, {**meta, "stats": stats},
                            dropped=[m for m in months if m not in written])
-        return {"rows_extracted": extracted, "rows_written": rows_written,
-                "affected_days": len(days)}
+        return stats
 
     def _extend_calendar(self, run_id: int, lo: dt.date, hi: dt.date) -> None:
         """Add only the missing days of [lo, hi] to the stored calendar.
@@ -285,4 +300,5 @@ def write_rollup(df: DataFrame, path: str, run_id: int, loaded_at: dt.datetime |
     loaded_at = loaded_at or _utcnow()
     (df.withColumn("loaded_by_run_id", F.lit(run_id).cast("long"))
      .withColumn("loaded_at_utc", utc_literal(loaded_at))
+     .hint("rebalance", "business_date")
      .write.mode(mode).partitionBy("business_date").parquet(path))

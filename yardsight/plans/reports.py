@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import utc_literal
 from ..operators import (audit, calendar, commands, exceptions, fleet, history, inventory,
-                         lookups, movement, replay, stays, telemetry)
+                         job_runs, lookups, movement, replay, stays, telemetry)
 from ..operators.scanlog import event_sides, item_state, unit_state
 from ..session import pin_utc
 from ..sources.tables import YardTables
@@ -23,6 +23,7 @@ from ..sources.tables import YardTables
 AS_OF = "2025-07-08 00:00:00"
 # Default window of the rejected-scan lookback.
 EXCEPTIONS_AS_OF = "2025-05-15 12:00:00"
+RUNS_AS_OF = "2025-07-14 00:00:00"
 OVERDUE_THRESHOLD_DAYS = 30
 THROUGHPUT_START, THROUGHPUT_END = "2025-02-01", "2025-04-30"
 CALENDAR_START, CALENDAR_END = "2025-01-01", "2025-12-31"
@@ -203,16 +204,24 @@ def _daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_throughput(spark: SparkSession, root: str, start: str = THROUGHPUT_START,
-                     end: str = THROUGHPUT_END) -> DataFrame:
-    roll = daily_movement_rollup(spark, root).where(
-        F.col("business_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+                     end: str = THROUGHPUT_END, site_code: str | None = None) -> DataFrame:
+    """Movements per day from ``start`` to ``end``, of one site or of all."""
+    t = _tables(spark, root)
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    # A local day lies within a day of its UTC date, so only these scans can count.
+    log = t.scan_events.where((F.col("scanned_at_utc") >= F.date_sub(first, 1).cast("timestamp"))
+                              & (F.col("scanned_at_utc") < F.date_add(last, 2).cast("timestamp")))
+    places = t.locations if site_code is None else t.locations.where(
+        F.upper(F.trim("site_code")) == site_code.strip().upper())
+    roll = movement.daily_movement(log, t.tagged_units, t.products, places).where(
+        F.col("business_date").between(first, last))
     return movement.daily_throughput(calendar.date_range(spark, start, end),
                                      movement.daily_scans(roll))
 
 
 def throughput_kpis(spark: SparkSession, root: str, start: str = THROUGHPUT_START,
-                    end: str = THROUGHPUT_END) -> DataFrame:
-    return movement.throughput_kpis(daily_throughput(spark, root, start, end))
+                    end: str = THROUGHPUT_END, site_code: str | None = None) -> DataFrame:
+    return movement.throughput_kpis(daily_throughput(spark, root, start, end, site_code))
 
 
 def movements_by_type_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -393,8 +402,8 @@ def scan_command_replay(spark: SparkSession, root: str) -> DataFrame:
 # ---- lookups and board summaries ----------------------------------------------------
 
 def scan_exception_lookup(spark: SparkSession, root: str, unresolved_only: bool = True,
-                          top: int = 100) -> DataFrame:
-    """Newest open rejected scans, decoded for supervisor review."""
+                          top: int | None = None) -> DataFrame:
+    """Open rejected scans, newest first, decoded for supervisor review."""
     t = _tables(spark, root)
     return lookups.scan_exception_lookup(t.scan_exceptions, t.operators, t.stations,
                                          t.locations, None, unresolved_only, top)
@@ -411,3 +420,30 @@ def site_list(spark: SparkSession, root: str) -> DataFrame:
 def inventory_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     t = _tables(spark, root)
     return lookups.inventory_summary(current_inventory(spark, root, as_of), t.scan_exceptions)
+
+
+# ---- job runs, stock history and load reconciliation ----------------------------------
+
+def etl_health(spark: SparkSession, root: str, as_of: str = RUNS_AS_OF) -> DataFrame:
+    """What is wrong with the incremental jobs, from their run log."""
+    return job_runs.run_findings(_tables(spark, root).job_runs, utc_literal(as_of))
+
+
+def recent_runs(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
+    return job_runs.newest_runs(_tables(spark, root).job_runs, top)
+
+
+def stock_level_daily(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    t = _tables(spark, root)
+    return stays.stock_level_daily(location_stays(spark, root, as_of), t.tagged_units, t.locations,
+                                   utc_literal(as_of))
+
+
+def delivery_shortages(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return fleet.delivery_shortages(t.deliveries, t.scan_events, t.tagged_units)
+
+
+def truck_map_points(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return fleet.truck_map_points(t.gps_pings, t.deliveries, t.trucks)

@@ -14,7 +14,7 @@ m AS (
 top AS (SELECT delivery_id FROM m GROUP BY 1 ORDER BY count(*) DESC, delivery_id LIMIT 1)
 SELECT p.ping_id, CAST(round_even(p.latitude * 1e6, 0) / 1e6 AS DECIMAL(9,6)) AS latitude,
     CAST(round_even(p.longitude * 1e6, 0) / 1e6 AS DECIMAL(9,6)) AS longitude,
-    CAST(round_even(least(greatest(p.speed_mph, 0), 999) * 10, 0) / 10 AS DECIMAL(5,1)) AS speed_mph,
+    CAST(round_even(CASE WHEN p.speed_mph IS NOT NULL THEN least(greatest(p.speed_mph, 0), 999) END * 10, 0) / 10 AS DECIMAL(5,1)) AS speed_mph,
     CAST(((p.heading_deg % 360) + 360) % 360 AS SMALLINT) AS heading_deg, p.recorded_at_utc
 FROM p JOIN m ON m.ping_id = p.ping_id WHERE m.delivery_id = (SELECT delivery_id FROM top)
 ORDER BY p.recorded_at_utc, p.ping_id

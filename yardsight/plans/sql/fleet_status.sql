@@ -9,7 +9,7 @@ p AS (
 last AS (
     SELECT truck_id, arg_max({'lat': CAST(round_even(latitude * 1e6, 0) / 1e6 AS DECIMAL(9,6)),
                               'lon': CAST(round_even(longitude * 1e6, 0) / 1e6 AS DECIMAL(9,6)),
-                              'spd': CAST(round_even(least(greatest(speed_mph, 0), 999) * 10, 0) / 10 AS DECIMAL(5,1)),
+                              'spd': CAST(round_even(CASE WHEN speed_mph IS NOT NULL THEN least(greatest(speed_mph, 0), 999) END * 10, 0) / 10 AS DECIMAL(5,1)),
                               'at': recorded_at_utc}, {'t': recorded_at_utc, 'p': ping_id}) AS x
     FROM p GROUP BY truck_id
 ),

@@ -21,6 +21,6 @@ SELECT l.site_code, l.location_code, l.name AS location_name, y.tag_id, p.produc
             y.last_moved_at_utc) + INTERVAL 500 MILLISECOND) AS last_moved_local,
     y.days AS days_since_last_move,
     CASE WHEN y.days >= 60 THEN 'Critical' ELSE 'Overdue' END AS severity
-FROM y JOIN products p ON p.product_id = y.product_id
-JOIN locations l ON l.location_id = y.location_id
+FROM y LEFT JOIN products p ON p.product_id = y.product_id
+LEFT JOIN locations l ON l.location_id = y.location_id
 WHERE y.days >= 30

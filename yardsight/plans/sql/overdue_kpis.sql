@@ -9,8 +9,6 @@ y AS (
     SELECT t.pieces, CAST(round(t.weight_lbs / 2000, 2) AS DECIMAL(12,2)) AS tons,
         CAST(date_diff('hour', timezone('UTC', s.last_moved_at_utc), TIMESTAMP '2025-07-08 00:00:00') // 24 AS INTEGER) AS days
     FROM tagged_units t JOIN st s ON s.item_id = t.item_id
-    JOIN products p ON p.product_id = t.product_id
-    JOIN locations l ON l.location_id = s.last_ev.l
     WHERE s.last_ev.t IN ('Receive','CheckIn','Move','Deliver')
 )
 SELECT count(*) AS overdue_items, count(*) FILTER (WHERE days >= 60) AS critical_items,

@@ -78,6 +78,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("location_code", _S), ("operator_badge", _S), ("station_code", _S),
         ("reference", _S), ("product_code", _S), ("heat_number", _S), ("pieces", _I),
         ("length_ft", _dec(9, 2)), ("scanned_at_utc", _TS), ("received_at_utc", _TS)),
+    "trucks": _schema(
+        ("truck_id", _L), ("truck_code", _S), ("description", _S), ("max_payload_lbs", _dec(10, 0)),
+        ("is_active", _B)),
+    "job_runs": _schema(
+        ("run_id", _L), ("process_name", _S), ("run_source", _S), ("status", _S),
+        ("started_at_utc", _TS), ("ended_at_utc", _TS), ("rows_extracted", _L), ("rows_written", _L),
+        ("affected_days", _I), ("error_message", _S)),
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
@@ -92,20 +99,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
+def read_stream(spark: SparkSession, root: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the parquet files of one table in ``folder`` as a stream.
-
-    ``file_glob`` selects the table's files when the folder holds several
-    tables (``<name>.parquet`` in a table folder); new matching files are
-    picked up as they land.
-    """
+    """Read one table as a stream: a single file, or a folder in which new files keep landing."""
     reader = spark.readStream.schema(SCHEMAS[name])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(table_path(root, name))
 
 
 class YardTables:
@@ -169,3 +169,11 @@ class YardTables:
     @cached_property
     def scan_commands(self) -> DataFrame:
         return self.table("scan_commands")
+
+    @cached_property
+    def trucks(self) -> DataFrame:
+        return self.table("trucks")
+
+    @cached_property
+    def job_runs(self) -> DataFrame:
+        return self.table("job_runs")
