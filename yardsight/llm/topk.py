@@ -43,11 +43,11 @@ def quantised(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
             .select("vec_id", F.transform("x", lambda v: F.floor(v * SCALE)).alias("values")))
 
 
-def add_slices(levels: list[list[np.ndarray]]) -> np.ndarray:
+def add_slices(levels: list[list[np.ndarray]], words: int) -> np.ndarray:
     """Sum of bitmaps, those of ``levels[p]`` counting 2 ** p, as one bitmap per power of two."""
     total, level = [], 0
     while level < len(levels):
-        bitmaps = np.concatenate(levels[level]) if levels[level] else np.zeros((1, 0), np.uint64)
+        bitmaps = np.concatenate([np.zeros((0, words), np.uint64), *levels[level]])
         carries = []
         while len(bitmaps) > 1:
             if len(bitmaps) == 2:
@@ -64,10 +64,9 @@ def add_slices(levels: list[list[np.ndarray]]) -> np.ndarray:
             if level + 1 == len(levels):
                 levels.append([])
             levels[level + 1] += carries
-        total.append(bitmaps[0])
+        total.append(bitmaps[0] if len(bitmaps) else np.zeros(words, np.uint64))
         level += 1
-    width = max(len(t) for t in total)
-    return np.array([t if len(t) else np.zeros(width, np.uint64) for t in total])
+    return np.array(total)
 
 
 class SlicedBlock:
@@ -108,7 +107,7 @@ class SlicedBlock:
             for b in range(self.width):
                 levels[a + b].append(chosen[:, b])
         words = self.slices.shape[2]
-        score = add_slices(levels) if top else np.zeros((1, words), np.uint64)
+        score = add_slices(levels, words)
         row = np.zeros(words * 64, np.uint8)
         row[:len(self.ids)] = 1
         if skip is not None:
