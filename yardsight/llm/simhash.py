@@ -104,7 +104,8 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -
             masks.append(F.lit(mask - (1 << BITS) if mask >> (BITS - 1) else mask).cast("long"))
         covered = F.element_at(F.array(*masks), F.shiftrightunsigned("key", 58).cast("int") + 1)
         chain = chain & (F.bit_count(differ.bitwiseAND(covered)) < length)
-    return (held.join(sought, "key").where((F.col("a") < F.col("b")) & chain & (F.bit_count(differ) <= max_distance))
+    # The planner doesn't see how many rows explode makes and would broadcast them.
+    return (held.join(sought.hint("merge"), "key").where((F.col("a") < F.col("b")) & chain & (F.bit_count(differ) <= max_distance))
             .select("a", "b"))
 
 

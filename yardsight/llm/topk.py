@@ -179,7 +179,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 20, *, id_col: str = "vec_id",
                .agg(F.collect_list(F.struct("vec_id", "values")).alias("queries")))
     # Every block meets every group of queries.
     every = F.sequence(F.lit(0), F.lit(max(1, math.ceil(rows.count() / block_rows)) - 1))
-    pairs = queries.select("queries", F.explode(every).alias("block")).join(index, "block")
+    pairs = queries.select("queries", F.explode(every).alias("block")).join(index.hint("merge"), "block")
     best = (pairs.select("ids", "slices", "low", "width", "queries")
             .mapInArrow(search, "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -243,9 +243,12 @@ def read_archives(spark: SparkSession, at: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                                  names=[field.split()[0] for field in RECORD.split(", ")])
 
+    # Tasks are sized by the bytes they read, not by the short rows that say where these are.
+    stored = spark.read.parquet(f"{at}/captures").agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-stored // ARCHIVE_BYTES))
     shards = spark.read.parquet(f"{at}/shards").select("shard")
     places = (shards.repartition("shard").mapInArrow(list_captures, CAPTURE).select("archive", "offset", "length"))
-    return (places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    return (places.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
             .mapInArrow(read, RECORD))
 
 
