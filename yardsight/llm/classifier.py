@@ -21,7 +21,7 @@ BUCKETS = 1 << 18
 MAX_LABELLED = 8000      # labelled documents that the weights are fitted on
 MIN_DOCS = 4             # a feature must occur in so many of them
 STEPS = 150
-PENALTY = 2e-4
+PENALTY = 1e-4
 REMEMBERED = 300_000
 
 GRADES = 3               # 0 harmful, 1 poor, 2 good
@@ -71,32 +71,33 @@ class OrdinalModel:
 
 
 def fit(features: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
-    """Maximum likelihood with a penalty on large weights, by adaptive gradient steps."""
+    """Maximum likelihood with a penalty that sets uninformative weights to zero, by accelerated steps."""
     row = np.repeat(np.arange(len(features)), [len(f) for f in features])
     column = np.concatenate(features) if features else np.empty(0, np.int64)
     common = np.bincount(column, minlength=BUCKETS) >= MIN_DOCS
     row, column = row[common[column]], column[common[column]]
     used, column = np.unique(column, return_inverse=True)
     n, top = len(grades), GRADES - 1
-    weights, slopes = np.zeros(len(used)), np.full(len(used), 1e-8)
+    held = np.bincount(row, minlength=n)
+    # No step is longer than the curvature of the likelihood allows.
+    rate = 4 * n / np.maximum(np.bincount(column, held[row], len(used)), 1)
     share = np.clip([np.mean(grades > j) for j in range(top)], 1e-3, 1 - 1e-3)
-    thresholds, bends = np.log((1 - share) / share), np.full(top, 1e-8)
-    for _ in range(STEPS):
-        scores = np.bincount(row, weights[column], n)
-        # below[:, j] is P(grade < j).
+    thresholds, shift = np.log((1 - share) / share), 4 / max(1, held.mean())
+    weights = ahead = np.zeros(len(used))
+    at = np.arange(n)
+    for step in range(STEPS):
+        scores = np.bincount(row, ahead[column], n)
         below = np.column_stack([np.zeros(n), 1 / (1 + np.exp(np.clip(scores[:, None] - thresholds, -50, 50))),
                                  np.ones(n)])
-        at = np.arange(n)
         low, high = below[at, grades], below[at, grades + 1]
-        by_score = (1 - low - high) / n
-        step = np.bincount(column, by_score[row], len(used)) + PENALTY * weights
-        slopes += step ** 2
-        weights -= 0.3 * step / np.sqrt(slopes)
+        slope = np.bincount(column, ((1 - low - high) / n)[row], len(used))
+        moved = ahead - rate * slope
+        last, weights = weights, np.sign(moved) * np.maximum(np.abs(moved) - rate * PENALTY, 0)
+        ahead = weights + step / (step + 3) * (weights - last)
         mass = np.maximum(high - low, 1e-9)
-        moved = np.array([(np.sum((low * (1 - low) / mass)[grades == j + 1])
-                           - np.sum((high * (1 - high) / mass)[grades == j])) / n for j in range(top)])
-        bends += moved ** 2
-        thresholds = np.maximum.accumulate(thresholds - 0.1 * moved / np.sqrt(bends))
+        by_threshold = np.array([(np.sum((low * (1 - low) / mass)[grades == j + 1])
+                                  - np.sum((high * (1 - high) / mass)[grades == j])) / n for j in range(top)])
+        thresholds = np.maximum.accumulate(thresholds - shift * by_threshold)
     full = np.zeros(BUCKETS)
     full[used] = weights
     return OrdinalModel(full, thresholds)
