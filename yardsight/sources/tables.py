@@ -105,7 +105,8 @@ def read_stream(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name))
+    # As a pattern the path may name a file or a folder; a plain one must be a folder.
+    return reader.parquet(f"{table_path(root, name)[:-1]}[t]")
 
 
 class YardTables:
