@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from ..functions.time import utc_literal
 from ..operators import (audit, calendar, commands, exceptions, fleet, history, inventory,
-                         job_runs, lookups, movement, replay, stays, telemetry)
+                         job_runs, lookups, movement, replay, stays, telemetry, yard_replay)
 from ..operators.scanlog import event_sides, item_state, unit_state
-from ..session import pin_utc
+from ..session import fresh_store, pin_utc
 from ..sources.tables import YardTables
 
 # Snapshot time of the standard yard reports (start of the day after the history).
@@ -399,6 +399,32 @@ def scan_command_replay(spark: SparkSession, root: str) -> DataFrame:
                                        t.stations)
 
 
+def _replayed_yard(t: YardTables, scan_commands: DataFrame | None) -> yard_replay.YardReplay:
+    return yard_replay.replay_yard_commands(
+        scan_commands, t.delivery_commands, t.scan_events, t.tagged_units, t.deliveries, t.trucks,
+        t.products, t.locations, t.operators, t.stations)
+
+
+def delivery_command_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Answer of every truck command, applied in arrival order to the state the history leaves."""
+    return _replayed_yard(_tables(spark, root), None).truck_answers
+
+
+def yard_command_replay(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every unit's state after the scanner and truck commands of the feeds.
+
+    Writes the tables scan_events, scan_exceptions and unit_state under ``store``.
+    """
+    t = _tables(spark, root)
+    store = store or fresh_store(spark, "yard-state")
+    done = _replayed_yard(t, t.scan_commands)
+    yard_replay.replay_events(done, t.scan_commands).write.parquet(f"{store}/scan_events")
+    yard_replay.replay_exceptions(done, t.scan_commands, t.products, t.locations, t.operators,
+                                  t.stations).write.parquet(f"{store}/scan_exceptions")
+    done.units.write.parquet(f"{store}/unit_state")
+    return spark.read.parquet(f"{store}/unit_state")
+
+
 # ---- lookups and board summaries ----------------------------------------------------
 
 def scan_exception_lookup(spark: SparkSession, root: str, unresolved_only: bool = True,

@@ -81,6 +81,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "trucks": _schema(
         ("truck_id", _L), ("truck_code", _S), ("description", _S), ("max_payload_lbs", _dec(10, 0)),
         ("is_active", _B)),
+    "delivery_commands": _schema(
+        ("command_seq", _L), ("client_request_id", _S), ("action", _S), ("truck_code", _S),
+        ("operator_badge", _S), ("from_site_code", _S), ("to_site_code", _S),
+        ("raw_tags", T.ArrayType(_S, True)), ("location_code", _S), ("station_code", _S),
+        ("occurred_at_utc", _TS), ("received_at_utc", _TS)),
     "job_runs": _schema(
         ("run_id", _L), ("process_name", _S), ("run_source", _S), ("status", _S),
         ("started_at_utc", _TS), ("ended_at_utc", _TS), ("rows_extracted", _L), ("rows_written", _L),
@@ -171,6 +176,10 @@ class YardTables:
     def scan_commands(self) -> DataFrame:
         return self.table("scan_commands")
 
+    @cached_property
+    def delivery_commands(self) -> DataFrame:
+        return self.table("delivery_commands")
+
     @cached_property
     def trucks(self) -> DataFrame:
         return self.table("trucks")
