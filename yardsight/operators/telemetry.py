@@ -170,6 +170,22 @@ def temperature_alerts(readings: DataFrame, machines: DataFrame) -> DataFrame:
                     temperature_percent(t, F.col("temp_alarm_c")).alias("temperature_percent")))
 
 
+def machine_alerts(readings: DataFrame, machines: DataFrame) -> DataFrame:
+    """State changes, readings over the alarm limit and starts of fault streaks, one row each."""
+    no_status = F.lit(None).cast("smallint").alias("status_code")
+    no_temperature = F.lit(None).cast("decimal(6,1)").alias("temperature_c")
+    changes = machine_state_changes(readings).select(
+        "machine_id", F.lit("StateChange").alias("alert"), F.col("recorded_at_utc").alias("at_utc"),
+        "status_code", no_temperature)
+    hot = temperature_alerts(readings, machines).where("level = 'Alarm'").select(
+        "machine_id", F.lit("OverAlarm").alias("alert"), F.col("recorded_at_utc").alias("at_utc"),
+        no_status, "temperature_c")
+    lasting = fault_streaks(readings).select(
+        "machine_id", F.lit("FaultStreak").alias("alert"), F.col("started_at_utc").alias("at_utc"),
+        no_status, no_temperature)
+    return changes.unionByName(hot).unionByName(lasting)
+
+
 def status_blocks(readings: DataFrame) -> DataFrame:
     """Register blocks as a controller would expose each reading."""
     r = readings.where(F.col("temperature_c").isNotNull() & F.col("cycle_count").isNotNull())

@@ -17,6 +17,7 @@ from __future__ import annotations
 import sys
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -367,9 +368,7 @@ def replay_yard_commands(scan_commands: DataFrame | None, delivery_commands: Dat
 
     turns = stored(truck_turns(commands, open_trips), "turns")
     answers = commands.select("command_seq", "is_truck", F.col("fault").isNull().alias("accepted"))
-    passes = 0
-    while True:
-        passes += 1
+    for passes in count(1):
         answers = stored(judged(turns, _folded(loaded, answers), answers), f"answers-{passes}")
         if answers.where("accepted <> was").isEmpty():
             break
