@@ -29,6 +29,18 @@ def test_longest_rule_wins_and_templates_judge_the_rest(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_unwanted_sites_are_blocked_without_a_rule(spark):
+    # Made-up spam: the words are in the host, in the path or only in the text.
+    spam = "Casino bonus! Poker and roulette all night."
+    urls = [(f"http://www.best-casino.test/en/{n}", "plain words") for n in range(20)]
+    urls += [(f"http://mixed.test/betting/{n}", "plain words") for n in range(20)]
+    urls += [(f"http://hidden.test/a/{n}", f"<p>{'word ' * 500}{spam}</p>") for n in range(20)]
+    urls += [(f"http://mixed.test/news/{n}", "an adult placed a bet on the alphabet") for n in range(40)]
+    pages = spark.createDataFrame([(n, u, h, "") for n, (u, h) in enumerate(urls)], PAGES)
+    found = url_filter.judge_urls(pages, [], bad=url_filter.unwanted_page(pages.url, pages.html))
+    assert {r.page_id for r in found.where("verdict = 'block'").collect()} == set(range(60))
+
+
 def test_archives_give_back_every_page(spark):
     long = "x é\r\n\r\n" * 300
     pages = [(1, "http://www.a.test/p?q=1#f", long, ""), (2, "http://b.test/", long, ""), (3, None, long, ""),

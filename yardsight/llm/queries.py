@@ -38,9 +38,11 @@ def tokenizer_path() -> str:
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's url is to be crawled, by the site rules or its path template.
 
-    Pages that are full of symbols speak against the template of their url.
+    Unwanted words in a page's url or text, and a text full of symbols, speak against the
+    template of its url.
     """
-    return url_filter.judge_urls(read(spark, root, "pages"), SITE_RULES, bad=url_filter.junk_page(F.col("html")))
+    bad = url_filter.unwanted_page(F.col("url"), F.col("html"))
+    return url_filter.judge_urls(read(spark, root, "pages"), SITE_RULES, bad=bad)
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,16 @@ REJECT = 0.5
 SYMBOLS = "#*$%&|<>"
 MAX_SYMBOLS_PER_WORD = 0.3
 
+#: Words of spam, betting, adult and advertising sites.  One speaks against a url that holds it.
+UNWANTED_WORDS = (
+    "spam spammer spamming phishing warez keygen crackz clickbait "
+    "casino casinos poker roulette blackjack jackpot slots bet bets betting gambling gamble bookmaker bookie "
+    "sportsbook lottery wetten sportwetten apuestas "
+    "adult porn porno xxx sex sexy nude nudes naked hentai erotic erotica escort escorts milf camgirl camgirls "
+    "viagra cialis levitra pills steroids payday "
+    "ad ads advert adverts adserver adservice adtrack adtracker doubleclick popunder popup popups banners").split()
+MIN_UNWANTED_IN_TEXT = 3   # different ones; a single one occurs in any prose
+
 
 class UrlRule(NamedTuple):
     """``site`` is a host and the start of a path, such as ``example.org/news/``."""
@@ -57,14 +67,35 @@ def matching_rule(rules: list[UrlRule], host: Column, path: Column) -> Column:
     return found
 
 
+def visible_text(html: Column) -> Column:
+    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>|&\w+;", " ")
+
+
 def junk_page(html: Column) -> Column:
     """Weak label of a page: 1 if its visible text is full of symbols, 0 if not, null without words."""
-    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>|&\w+;", " ")
+    text = visible_text(html)
     words = F.length(F.regexp_replace(F.regexp_replace(text, r"\S+", "x"), r"\s+", ""))
     symbols = F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", ""))
     return (F.try_divide(symbols, words) > MAX_SYMBOLS_PER_WORD).cast("int")
 
 
+def unwanted_words(text: Column) -> Column:
+    """How many different ``UNWANTED_WORDS`` a text holds as whole words."""
+    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    return F.size(F.array_intersect(words, F.array(*[F.lit(w) for w in UNWANTED_WORDS])))
+
+
+def unwanted_page(url: Column, html: Column) -> Column:
+    """Weak label of a page by its url and whole text: 1 bad, 0 good, null if neither says anything.
+
+    Bad are unwanted words in host or path, several of them in the visible text, or a text
+    full of symbols.
+    """
+    bad = ((unwanted_words(F.concat_ws("/", *url_parts(url))) > 0)
+           | (unwanted_words(visible_text(html)) >= MIN_UNWANTED_IN_TEXT))
+    return F.when(bad, 1).otherwise(junk_page(html))
+
+
 def path_templates(urls: DataFrame, at: str) -> DataFrame:
     """The template of each host and path of ``urls`` (host, path, bad: 1, 0 or null).
 
