@@ -80,6 +80,24 @@ def test_certified_rule_rejects_symbols_only(spark):
     assert unlabelled == len(good) + len(bad)
 
 
+def test_few_labels_certify_a_joint_ladder(spark):
+    # 250 good documents; some of them repeat their lines, which must not keep symbols from being certified.
+    prose = lambda i: "\n".join(f"word{i}x{k}" for k in range(60))
+    good = [(i, prose(i) + "\nsame" * (20 if i < 15 else 0), "") for i in range(250)]
+    bad = [(5000 + i, " ".join(f"w{i}x{k}#" for k in range(60)), "") for i in range(40)]
+    labels = spark.createDataFrame([(i, 1) for i, *_ in good] + [(i, 0) for i, *_ in bad[:20]], "doc_id long, quality int")
+    judged = quality_rules.judge_quality(docs(spark, good + bad).drop("quality"), labels)
+    assert {r.doc_id for r in judged.where("kept").collect()} == {i for i, *_ in good}
+
+
+def test_ladder_only_gets_stricter():
+    for before, after in zip(quality_rules.LADDER, quality_rules.LADDER[1:]):
+        assert all(after[r] <= before[r] for r in before) and after != before
+    assert set(quality_rules.LADDER[-1].values()) == {quality_rules.CUTOFFS[-1]}
+    assert quality_rules.certified_step(190, [0] * len(quality_rules.LADDER), 0.0125) is None
+    assert quality_rules.certified_step(220, [0, 0, 50], 0.0125) == quality_rules.LADDER[1]
+
+
 # --- classifier -------------------------------------------------------------------------
 
 def test_classifier_on_held_out_documents(spark):

@@ -3,11 +3,13 @@
 Each rule compares a measure of a document with a cutoff and rejects what lies above.
 The cutoffs are chosen per stratum (language) on labelled documents, so that with
 ``CONFIDENCE`` for all of them together no more than ``MAX_FALSE_REJECTION`` of the
-good documents of a stratum are lost.  For a cutoff that rejects k of n good documents
-this is tested with the exact binomial distribution.  The allowed share is divided
-among the rules, and the error probability among rules and strata (Bonferroni); within
-a rule cutoffs are tried from the mildest to the strictest and the first that fails ends
-the search, which needs no further correction.
+good documents of a stratum are lost.  The rules are tested together: a step of
+``LADDER`` has a cutoff for each of them, and if it rejects k of n good documents, this
+is tested with the exact binomial distribution.  Steps are tried from the mildest to the
+strictest and the first that fails ends the search, which needs no further correction;
+only the error probability is divided among the strata (Bonferroni).  Each rule then
+takes its most useful cutoff that is no stricter than the last certified step, which can
+only lose fewer good documents.
 
 Measures and verdicts are Spark expressions.  Only the counts per stratum and cutoff
 come to the driver.
@@ -40,6 +42,15 @@ MEASURES = {
 }
 CUTOFFS = (0.9, 0.75, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.075, 0.05)
 
+#: Steps of joint cutoffs, each at least as strict as the one before.  Down to a half all rules go
+#: together; then symbols go first, as good prose has hardly any but may well repeat itself.
+HALF = CUTOFFS.index(0.5) + 1
+LADDER = [
+    *[{r: c for r in MEASURES} for c in CUTOFFS[:HALF]],
+    *[{r: c if r == "symbols" else 0.5 for r in MEASURES} for c in CUTOFFS[HALF:]],
+    *[{r: CUTOFFS[-1] if r == "symbols" else c for r in MEASURES} for c in CUTOFFS[HALF:]],
+]
+
 
 def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds a struct ``quality`` with the counts of each whole text.
@@ -109,6 +120,16 @@ def choose_cutoff(good: int, lost: list[int], caught: list[int], share: float, e
     return best
 
 
+def certified_step(good: int, lost: list[int], error: float) -> dict[str, float] | None:
+    """The strictest certified step of the ladder, given the good documents each step loses."""
+    best = None
+    for step, k in zip(LADDER, lost):
+        if binomial_tail(k, good, MAX_FALSE_REJECTION) > error:
+            break
+        best = step
+    return best
+
+
 def certified_cutoffs(measured: DataFrame, labels: DataFrame, *, stratum: str = "lang",
                       label: str = "quality") -> dict[str, dict[str, float]]:
     """Cutoffs by rule and stratum from labels (doc_id; 1 good, 0 bad).
@@ -123,16 +144,21 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, *, stratum: str =
             .select("good", _stratum(stratum).alias("stratum"), *[_value(r).alias(r) for r in MEASURES]))
     over = [F.count_if((F.col("good") == g) & (F.col(r) > c)).alias(f"{r}_{g}_{n}")
             for r in MEASURES for g in (0, 1) for n, c in enumerate(CUTOFFS)]
-    share = MAX_FALSE_REJECTION / len(MEASURES)
-    # With fewer good documents even a cutoff that loses none can't be certified.
-    least = math.log((1 - CONFIDENCE) / len(MEASURES)) / math.log1p(-share)
-    counts = (rows.groupBy("stratum").agg(F.count_if(F.col("good") == 1).alias("n"), *over)
+    lost_by_step = [F.count_if((F.col("good") == 1) & F.greatest(*[F.coalesce(F.col(r) > c, F.lit(False))
+                                                                   for r, c in step.items()])).alias(f"step_{n}")
+                    for n, step in enumerate(LADDER)]
+    # With fewer good documents even a step that loses none can't be certified.
+    least = math.log(1 - CONFIDENCE) / math.log1p(-MAX_FALSE_REJECTION)
+    counts = (rows.groupBy("stratum").agg(F.count_if(F.col("good") == 1).alias("n"), *over, *lost_by_step)
               .where(F.col("n") >= least).collect())
     chosen: dict[str, dict[str, float]] = {r: {} for r in MEASURES}
     for row in counts:
-        for r in MEASURES:
-            lost, caught = ([row[f"{r}_{g}_{n}"] for n in range(len(CUTOFFS))] for g in (1, 0))
-            cutoff = choose_cutoff(row["n"], lost, caught, share, (1 - CONFIDENCE) / len(MEASURES) / len(counts))
+        error = (1 - CONFIDENCE) / len(counts)
+        step = certified_step(row["n"], [row[f"step_{n}"] for n in range(len(LADDER))], error)
+        for r in MEASURES if step else ():
+            certified = range(CUTOFFS.index(step[r]) + 1)
+            lost, caught = ([row[f"{r}_{g}_{n}"] for n in certified] for g in (1, 0))
+            cutoff = choose_cutoff(row["n"], lost, caught, MAX_FALSE_REJECTION, error)
             if cutoff is not None:
                 chosen[r][row["stratum"]] = cutoff
     return chosen
