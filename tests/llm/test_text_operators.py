@@ -28,6 +28,18 @@ def docs(spark, rows):
     ("Copyright (c) 2020 Some Body. All rights reserved.", {"copyright"}),
     ("Copyright one two three four five six seven eight nine all rights reserved", set()),
     ("licensed under", set()),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+     "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+     "option) any later version.", {"gpl-3.0"}),
+    ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+     "the Free Software Foundation; either version 2 of the License, or (at your option) any later version.", {"gpl-2.0"}),
+    ("under the terms of the GNU Lesser General Public License, version 3", set()),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", {"cc-by-4.0"}),
+    ("This work is licensed under CC BY 4.0.", {"cc-by-4.0"}),
+    ("licensed under the Creative Commons Attribution-NonCommercial 4.0 International License", {"cc-by-nc-4.0"}),
+    ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+     "with the License.", {"apache-2.0"}),
+    ("Released under the GPLv3", {"gpl-3.0"}),
 ])
 def test_mandatory_wording_must_match(text, labels):
     automaton = licenses.TemplateAutomaton(licenses.TEMPLATES)

@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 #: Wording that names a license or a reservation by itself.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
-#: Notices and license texts in common use, by label.
+GNU = "[[licensed]] under the [[terms of the]] "
+CREATIVE = "[[licensed]] under [[the terms of]] [[a]] [[the]] "
+#: Notices as the licenses publish them, and license texts, by label; several if the wording varies.
 TEMPLATES = {
-    "apache-2.0": "licensed under the apache license [[version]] 2 0",
+    "apache-2.0": ("[[licensed]] under the [[terms of the]] apache license [[version]] 2 0",
+                   "[[licensed]] under the [[terms of the]] apache 2 0 license"),
     "mit": "[[licensed]] [[released]] under the [[terms of the]] mit license",
     "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this "
                 "software and associated documentation files [[the software]] to deal in the software "
@@ -33,12 +36,17 @@ TEMPLATES = {
            "provided that the following conditions are met",
     "isc": "permission to use copy modify and or distribute this software for any purpose with or without "
            "fee is hereby granted",
-    "gpl-3.0": "licensed under the [[terms of the]] gnu general public license [[as published by {{6}}]] "
-               "[[either]] version 3",
-    "gpl-2.0": "licensed under the [[terms of the]] gnu general public license [[as published by {{6}}]] "
-               "[[either]] version 2",
-    "cc-by-4.0": "licensed under [[a]] [[the]] [[creative commons attribution]] cc by 4 0",
-    "cc-by-nc-4.0": "licensed under [[a]] [[the]] [[creative commons attribution noncommercial]] cc by nc 4 0",
+    "gpl-3.0": (GNU + "gnu general public license [[gpl]] [[as published by {{6}}]] [[either]] version 3",
+                GNU + "[[gnu]] gpl [[version]] 3", GNU + "[[gnu]] gpl v3", GNU + "[[gnu]] gplv3",
+                "[[licensed]] under [[the terms of]] version 3 of the gnu general public license"),
+    "gpl-2.0": (GNU + "gnu general public license [[gpl]] [[as published by {{6}}]] [[either]] version 2",
+                GNU + "[[gnu]] gpl [[version]] 2", GNU + "[[gnu]] gpl v2", GNU + "[[gnu]] gplv2",
+                "[[licensed]] under [[the terms of]] version 2 of the gnu general public license"),
+    "cc-by-4.0": (CREATIVE + "creative commons attribution [[cc by]] [[license]] [[version]] 4 0",
+                  CREATIVE + "[[creative commons]] cc by [[license]] [[version]] 4 0"),
+    "cc-by-nc-4.0": (CREATIVE + "creative commons attribution noncommercial [[cc by nc]] [[license]] [[version]] 4 0",
+                     CREATIVE + "creative commons attribution non commercial [[cc by nc]] [[license]] [[version]] 4 0",
+                     CREATIVE + "[[creative commons]] cc by nc [[license]] [[version]] 4 0"),
     "copyright": "copyright [[c]] {{8}} all rights reserved",
 }
 
@@ -62,12 +70,13 @@ class Match(NamedTuple):
 class TemplateAutomaton:
     """Non-deterministic automaton over words; state n of a template leads to the next by its word."""
 
-    def __init__(self, templates: dict[str, str]):
+    def __init__(self, templates: dict[str, str | tuple[str, ...]]):
         self.steps: list[list[tuple[bytes | None, int]]] = []   # by state: word (or any) and next state
         self.skips: list[list[int]] = []                        # by state: states reached without a word
         self.label: dict[int, str] = {}                         # final states
         self.starts: dict[bytes, set[int]] = {}                 # by first word: states after it
-        for label, template in templates.items():
+        for label, template in [(label, t) for label, found in templates.items()
+                                for t in ([found] if isinstance(found, str) else found)]:
             first = self._state()
             last = self._compile(template, first)
             self.label[last] = label
@@ -138,7 +147,7 @@ FOUND = ("doc_id long, n_words long, n_base long, first_word long, last_word lon
 
 
 def scan_licenses(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                  phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+                  phrases: dict[str, str] = PHRASES, templates: dict[str, str | tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """One row per document with what its whole text says about licenses.
 
     n_words; n_base, first_word and last_word: places of the ``phrases``, their smallest
