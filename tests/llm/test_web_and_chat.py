@@ -41,6 +41,17 @@ def test_unwanted_sites_are_blocked_without_a_rule(spark):
     assert {r.page_id for r in found.where("verdict = 'block'").collect()} == set(range(60))
 
 
+def test_small_deep_and_scattered_bad_sections_are_blocked(spark):
+    # Made-up sites: (start of the urls, how many, whether they are bad).
+    parts = [(f"http://large.test/s{k}/", 50, 0) for k in range(19)] + [("http://large.test/bad/", 50, 1)]
+    parts += [("http://deep.test/a/b/c/d/good/", 40, 0), ("http://deep.test/a/b/c/d/bad/", 40, 1)]
+    parts += [(f"http://spread.test/{k}/x/", 6, 1) for k in ("en", "de", "fr")] + [("http://spread.test/es/x/", 30, 0)]
+    rows = [(f"{start}{n}", bad) for start, count, bad in parts for n in range(count)]
+    pages = spark.createDataFrame([(n, u, str(bad), "") for n, (u, bad) in enumerate(rows)], PAGES)
+    found = url_filter.judge_urls(pages, [], bad=pages.html.cast("int"))
+    assert {r.page_id for r in found.where("verdict = 'block'").collect()} == {n for n, (_, bad) in enumerate(rows) if bad}
+
+
 def test_archives_give_back_every_page(spark):
     long = "x é\r\n\r\n" * 300
     pages = [(1, "http://www.a.test/p?q=1#f", long, ""), (2, "http://b.test/", long, ""), (3, None, long, ""),

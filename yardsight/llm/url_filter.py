@@ -1,11 +1,10 @@
 """Filtering urls by a rule list and by path templates learnt per host.
 
 Urls that no rule decides are judged by the template they fall under.  The paths of a
-host form a tree; at each node the segments that hold a fair share of its urls stay as
-they are and all others, being variable, become the wildcard ``*``.  Branches of one
-node whose shares of bad urls don't differ statistically are merged, and a template is
-rejected if the share of bad urls in its branch, smoothed towards the overall share,
-reaches ``REJECT``.
+host form a tree; at each node the segments with enough labelled urls stay as they are
+and all others, being variable, become the wildcard ``*``.  Branches of a host with
+similar shares of bad urls are merged, and a template is rejected if the share of bad
+urls in its merged branch, smoothed towards the overall share, reaches ``REJECT``.
 
 Everything is a Spark expression, join or aggregate.  Urls are counted per host and path
 before they are shuffled, and joins on a host that holds many of them can be split.
@@ -15,16 +14,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardsight.session import fresh_store
 
-LEVELS = 3           # segments of a template; deeper ones fall under one last wildcard
-LITERAL_SHARE = 0.1  # of the urls of a node, for a segment to stay as it is
-LITERAL_URLS = 5
-PRIOR_URLS = 10      # weight of the overall share in the smoothing
-SAME_BRANCH_Z = 1.64
+LITERAL_URLS = 5     # labelled urls of a segment that stays as it is
+PRIOR_URLS = 10      # weight of the share above in the smoothing
+SHARE_BINS = 4       # branches whose shares of bad urls lie in the same bin are similar
 REJECT = 0.5
 
 SYMBOLS = "#*$%&|<>"
@@ -100,55 +97,53 @@ def path_templates(urls: DataFrame, at: str) -> DataFrame:
     """The template of each host and path of ``urls`` (host, path, bad: 1, 0 or null).
 
     Returns host, path, template, node (the template without its last segment) and, for
-    the path, labelled and bad (counts of urls).
+    the path, labelled and bad (counts of urls).  A node with too few labelled urls to
+    keep any segment is not split further: all below it is ``**``.
     """
     spark = urls.sparkSession
-    segments = F.slice(F.split("path", "/"), 2, LEVELS + 1)
-    paths = (urls.groupBy("host", "path").agg(F.count("*").alias("urls"), F.count("bad").alias("labelled"),
-                                              F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-             .withColumn("segments", segments)
-             .withColumn("template", F.lit("")).withColumn("node", F.lit("")))
-    paths.write.parquet(f"{at}/0")
-    for level in range(LEVELS):
-        paths = (spark.read.parquet(f"{at}/{level}")
-                 .withColumn("segment", F.get("segments", F.lit(level))))
-        counts = (paths.where("segment IS NOT NULL").groupBy("host", "template", "segment")
-                  .agg(F.sum("urls").alias("here")))
-        totals = counts.groupBy("host", "template").agg(F.sum("here").alias("all"))
-        literal = (counts.join(totals, ["host", "template"])
-                   .where((F.col("here") >= LITERAL_URLS) & (F.col("here") >= LITERAL_SHARE * F.col("all")))
+    segments = F.split("path", "/")   # the first one is empty
+    (urls.groupBy("host", "path").agg(F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
+     .select("*", F.lit("").alias("template"), F.lit("").alias("node"), (F.size(segments) > 1).alias("open"))
+     .write.parquet(f"{at}/0"))
+    level = 0
+    while not (paths := spark.read.parquet(f"{at}/{level}").where("open")).isEmpty():
+        level += 1
+        paths = paths.withColumn("segment", F.get(segments, F.lit(level)))
+        counts = paths.groupBy("host", "template", "segment").agg(F.sum("labelled").alias("here"))
+        literal = (counts.where(F.col("here") >= LITERAL_URLS)
                    .select("host", "template", "segment", F.lit(True).alias("stays")))
-        step = F.concat("template", F.lit("/"), F.when(F.col("stays"), F.col("segment")).otherwise("*"))
-        (paths.join(literal, ["host", "template", "segment"], "left")
-         .withColumn("node", F.when(F.col("segment").isNull(), F.col("node")).otherwise(F.col("template")))
-         .withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(step))
-         .drop("segment", "stays").write.parquet(f"{at}/{level + 1}"))
-    deeper = F.when(F.size("segments") > LEVELS, "/**").otherwise("")
-    return (spark.read.parquet(f"{at}/{LEVELS}")
-            .select("host", "path", F.concat("template", deeper).alias("template"), "node", "labelled", "bad"))
+        split = (counts.groupBy("host", "template").agg(F.sum("here").alias("all"))
+                 .where(F.col("all") >= LITERAL_URLS).select("host", "template", F.lit(True).alias("splits")))
+        step = F.when(F.col("stays"), F.col("segment")).when(F.col("splits"), "*").otherwise("**")
+        (paths.join(literal, ["host", "template", "segment"], "left").join(split, ["host", "template"], "left")
+         .select("host", "path", "labelled", "bad", F.concat("template", F.lit("/"), step).alias("template"),
+                 F.col("template").alias("node"),
+                 (F.col("splits").isNotNull() & (F.size(segments) > level + 1)).alias("open"))
+         .write.parquet(f"{at}/{level}"))
+    return spark.read.parquet(*[f"{at}/{n}" for n in range(level + 1)]).where("NOT open").drop("open")
 
 
 def template_purity(paths: DataFrame) -> DataFrame:
-    """host, template and bad_share: the smoothed share of bad urls in the template's branch.
+    """host, template and bad_share: the smoothed share of bad urls in the template's merged branch.
+
+    Similar branches are merged from the leaves up to the host.  As the bins are the same
+    at every node, branches merged in one bin stay in it, so the outcome is one branch per
+    host and bin.  A template's share is smoothed towards that of its node before it is
+    put in a bin, so that a few urls don't make a branch of their own.
 
     Templates without labelled urls are left out: nothing speaks against them.
     """
-    counts = (paths.groupBy("host", "node", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
-              .where("labelled > 0"))
+    sums = [F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")]
+    counts = paths.groupBy("host", "node", "template").agg(*sums).where("labelled > 0")
     overall = counts.agg(F.coalesce(F.try_divide(F.sum("bad"), F.sum("labelled")), F.lit(0.0))).first()[0]
-    # A node has at most 1 / LITERAL_SHARE literal branches and the wildcard.
-    siblings = Window.partitionBy("host", "node").orderBy(F.col("bad") / F.col("labelled"), "template")
-    before = F.lag(F.struct("labelled", "bad")).over(siblings)
-    pooled = (F.col("bad") + F.col("last.bad")) / (F.col("labelled") + F.col("last.labelled"))
-    spread = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / F.col("last.labelled")))
-    gap = F.col("bad") / F.col("labelled") - F.col("last.bad") / F.col("last.labelled")
-    branch = Window.partitionBy("host", "node", "branch")
-    return (counts.withColumn("last", before)
-            .withColumn("new", F.coalesce((gap > SAME_BRANCH_Z * spread).cast("int"), F.lit(1)))
-            .withColumn("branch", F.sum("new").over(siblings))
-            .select("host", "template",
-                    ((F.sum("bad").over(branch) + PRIOR_URLS * F.lit(float(overall)))
-                     / (F.sum("labelled").over(branch) + PRIOR_URLS)).alias("bad_share")))
+    nodes = counts.groupBy("host", "node").agg((F.sum("bad") / F.sum("labelled")).alias("node_share"))
+    share = (F.col("bad") + PRIOR_URLS * F.col("node_share")) / (F.col("labelled") + PRIOR_URLS)
+    binned = (counts.join(nodes, ["host", "node"])
+              .withColumn("bin", F.least(F.floor(share * SHARE_BINS), F.lit(SHARE_BINS - 1))))
+    branches = (binned.groupBy("host", "bin").agg(*sums)
+                .select("host", "bin", ((F.col("bad") + PRIOR_URLS * F.lit(float(overall)))
+                                        / (F.col("labelled") + PRIOR_URLS)).alias("bad_share")))
+    return binned.join(branches, ["host", "bin"]).select("host", "template", "bad_share")
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], *, id_col: str = "page_id", url_col: str = "url",
