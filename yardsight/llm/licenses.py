@@ -22,6 +22,25 @@ from pyspark.sql import functions as F
 #: Wording that names a license or a reservation by itself.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
+BSD_START = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that "
+    "the following conditions are met [[1]] redistributions of source code must retain the above copyright notice "
+    "this list of conditions and the following disclaimer [[2]] redistributions in binary form must reproduce the "
+    "above copyright notice this list of conditions and the following disclaimer in the documentation and or other "
+    "materials provided with the distribution ")
+BSD_ADVERTISING = (
+    "[[3]] all advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement this product includes software developed by {{20}} ")
+BSD_NAMES = (
+    "[[3]] [[4]] neither the name of {{12}} nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission ")
+BSD_END = (
+    "this software is provided by {{12}} as is and any express or implied warranties including but not limited to "
+    "the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall "
+    "{{12}} be liable for any direct indirect incidental special exemplary or consequential damages including but "
+    "not limited to procurement of substitute goods or services loss of use data or profits or business interruption "
+    "however caused and on any theory of liability whether in contract strict liability or tort including negligence "
+    "or otherwise arising in any way out of the use of this software even if advised of the possibility of such damage")
 GNU = "[[licensed]] under the [[terms of the]] "
 CREATIVE = "[[licensed]] under [[the terms of]] [[a]] [[the]] "
 #: Notices as the licenses publish them, and license texts, by label; several if the wording varies.
@@ -31,11 +50,25 @@ TEMPLATES = {
     "mit": "[[licensed]] [[released]] under the [[terms of the]] mit license",
     "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this "
                 "software and associated documentation files [[the software]] to deal in the software "
-                "without restriction",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted "
-           "provided that the following conditions are met",
-    "isc": "permission to use copy modify and or distribute this software for any purpose with or without "
-           "fee is hereby granted",
+                "without restriction including without limitation the rights to use copy modify merge publish "
+                "distribute sublicense and or sell copies of the software and to permit persons to whom the "
+                "software is furnished to do so subject to the following conditions the above copyright notice "
+                "and this permission notice [[including the next paragraph]] shall be included in all copies or "
+                "substantial portions of the software the software is provided as is without warranty of any kind "
+                "express or implied including but not limited to the warranties of merchantability fitness for a "
+                "particular purpose and noninfringement in no event shall {{12}} be liable for any claim damages "
+                "or other liability whether in an action of contract tort or otherwise arising from out of or in "
+                "connection with the software or the use or other dealings in the software",
+    "bsd-2-clause": BSD_START + BSD_END,
+    "bsd-3-clause": BSD_START + BSD_NAMES + BSD_END,
+    "bsd-4-clause": BSD_START + BSD_ADVERTISING + BSD_NAMES + BSD_END,
+    "isc": "permission to use copy modify and [[or]] distribute this software for any purpose with or without "
+           "fee is hereby granted provided that the above copyright notice and this permission notice appear in all "
+           "copies the software is provided as is and {{12}} disclaims all warranties with regard to this software "
+           "including all implied warranties of merchantability and fitness in no event shall {{12}} be liable for "
+           "any special direct indirect or consequential damages or any damages whatsoever resulting from loss of use "
+           "data or profits whether in an action of contract negligence or other tortious action arising out of or in "
+           "connection with the use or performance of this software",
     "gpl-3.0": (GNU + "gnu general public license [[gpl]] [[as published by {{6}}]] [[either]] version 3",
                 GNU + "[[gnu]] gpl [[version]] 3", GNU + "[[gnu]] gpl v3", GNU + "[[gnu]] gplv3",
                 "[[licensed]] under [[the terms of]] version 3 of the gnu general public license"),
