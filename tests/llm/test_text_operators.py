@@ -193,6 +193,14 @@ def test_classifier_on_held_out_documents(spark):
     assert nothing.kept and nothing.expected_grade is None
 
 
+def test_labels_of_absent_documents_take_no_place(spark):
+    table = docs(spark, [(i, "nasty words" if i % 2 else "fine words", "") for i in range(40)])
+    grades = spark.range(4000).selectExpr("id AS doc_id", "IF(id % 2 = 1, 0, 2) AS grade")
+    model = classifier.train(table, grades, max_labelled=40)
+    assert model is not None and model.score("fine words") > model.score("nasty words")
+    assert classifier.train(table, grades.where("doc_id >= 40"), max_labelled=40) is None
+
+
 # --- mix --------------------------------------------------------------------------------
 
 def test_mix_meets_targets(spark):

@@ -111,7 +111,7 @@ def graded(labels: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame, grades: DataFrame, max_labelled: int = MAX_LABELLED) -> OrdinalModel | None:
-    """Fits the model on at most ``max_labelled`` graded documents, chosen by a hash of the id.
+    """Fits the model on at most ``max_labelled`` of the ``docs`` with a grade, chosen by a hash of the id.
 
     None if fewer than two grades occur.
     """
@@ -121,8 +121,10 @@ def train(docs: DataFrame, grades: DataFrame, max_labelled: int = MAX_LABELLED)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))],
                                              names=["grade", "features"])
 
-    # At most max_labelled rows of two numbers, so the documents needn't be shuffled.
-    chosen = F.broadcast(grades.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    # Grades of documents that aren't there must not take the place of others.
+    present = grades.join(docs.select("doc_id"), "doc_id", "left_semi")
+    # At most max_labelled rows of two numbers, so the documents' texts needn't be shuffled.
+    chosen = F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
                          .select(F.col("doc_id").alias("labelled"), "grade"))
     rows = (docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled"))
             .select("grade", F.col("text").cast("string")).mapInArrow(run, "grade int, features array<int>").toArrow())
