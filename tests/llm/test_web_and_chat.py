@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 
 import pytest
@@ -70,6 +71,14 @@ def test_archives_give_back_every_page(spark):
     assert not list(index.records("http://nowhere.test/"))
 
 
+def test_payload_must_match_its_digest():
+    digest = "sha1:" + base64.b32encode(hashlib.sha1(b"page").digest()).decode()
+    header = {"WARC-Record-ID": f"<{warc.RECORD_ID}7>", "WARC-Type": "response", "WARC-Payload-Digest": digest}
+    assert warc._summary(header, {}, b"page") == (7, 4, hashlib.sha1(b"page").hexdigest(), "response", None)
+    with pytest.raises(ValueError, match="digest"):
+        warc._summary(header, {}, b"pagf")   # made-up damage
+
+
 def test_lookup_over_many_blocks(spark):
     pages = spark.range(3000).selectExpr("id AS page_id", "concat('http://h', id % 7, '.test/', id % 900) AS url",
                                          "string(id) AS html")

@@ -16,6 +16,7 @@ be anything ``pyarrow.fs`` can open, such as file, hdfs, s3 or gs.
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import re
 import uuid
@@ -258,5 +259,10 @@ def _summary(warc: dict[str, str], http: dict[str, str], payload: bytes) -> tupl
         return int(name) if name else None
 
     digest = base64.b32decode(warc["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    size = int(http["Content-Length"]) if warc["WARC-Type"] == "revisit" else len(payload)
+    if warc["WARC-Type"] == "revisit":   # the payload is in the record it refers to
+        size = int(http["Content-Length"])
+    else:
+        size, stated, digest = len(payload), digest, hashlib.sha1(payload).hexdigest()
+        if digest != stated:
+            raise ValueError(f"payload of {warc['WARC-Record-ID']} has digest {digest}, its header says {stated}")
     return page("WARC-Record-ID"), size, digest, warc["WARC-Type"], page("WARC-Refers-To")
