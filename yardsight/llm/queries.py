@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardsight.llm import classifier, licenses, mixing, packing, quality_rules, simhash, topk, url_filter, warc
+from yardsight.llm import (bpe, classifier, licenses, mixing, packing, quality_rules, simhash, topk, url_filter,
+                           warc, whitening)
 from yardsight.llm.url_filter import UrlRule
 from yardsight.session import fresh_store
 from yardsight.sources.tables import table_path
@@ -90,3 +91,23 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     found = simhash.near_duplicates(read(spark, root, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text they decode to."""
+    coded = bpe.encode_texts(read(spark, root, "documents"), tokenizer_path())
+    return bpe.decode_ids(coded, tokenizer_path()).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The eight leading components of every vector, a row each.
+
+    ``deviation`` is null where it exceeds 64 bits.
+    """
+    found = whitening.whiten(read(spark, root, "embeddings"))
+    part = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return (found.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error", part)
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened",
+                    "part.explained", "identity_error"))
