@@ -50,3 +50,10 @@ def test_rows_without_an_id_and_no_rows(spark):
     assert near_duplicates(frame).count() == 3
     assert sorted(r.text for r in keep_one_of_each(frame).collect()) == ["a b c d e", "x"]
     assert near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_repeated_ids_lose_no_text(spark):
+    a, b = ("alpha one two three four five six", "beta seven eight nine ten eleven twelve")
+    rows = [(3, b, ""), (7, a, ""), (7, b, ""), (7, a, ""), (8, a, ""), (None, b, "")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, SCHEMA))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(3, b), (7, a)]

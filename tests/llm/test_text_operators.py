@@ -121,7 +121,7 @@ def test_malformed_templates_are_refused():
 
 def test_counts_by_hand(spark):
     text = "a b c\nx a b c a b\n\na b c\n \n*y*"
-    q = quality_rules.measure(docs(spark, [(1, text, "")]).drop("quality")).first().quality
+    q = quality_rules.measure(docs(spark, [(1, text, "")])).first().quality
     # a b c | a b c | a b (c across the line) ... every word but x and *y* is in a repeated window.
     assert (q.n_words, q.word_chars, q.n_symbols, q.n_dup_lines) == (13, 15, 2, 1)
     words = text.split()
@@ -142,9 +142,9 @@ def test_binomial_tail_and_cutoff():
 def test_certified_rule_rejects_symbols_only(spark):
     good = [(i, " ".join(f"word{i}x{k}" for k in range(60)), "") for i in range(1500)]
     bad = [(5000 + i, " ".join(f"w{i}x{k}####" for k in range(60)), "") for i in range(60)]
-    table = docs(spark, good + bad + [(9000, None, ""), (9001, "few words", "")]).drop("quality")
+    table = docs(spark, good + bad + [(9000, None, ""), (9001, "few words", "")])
     labels = spark.createDataFrame([(i, 1) for i, *_ in good] + [(i, 0) for i, *_ in bad[:40]], "doc_id long, quality int")
-    kept = {r.doc_id for r in quality_rules.judge_quality(table, labels).where("kept").collect()}
+    kept = {r.document.doc_id for r in quality_rules.judge_quality(table, labels).where("kept").collect()}
     assert kept == {i for i, *_ in good}
     unlabelled = quality_rules.judge_quality(table, labels.limit(0)).where("kept").count()
     assert unlabelled == len(good) + len(bad)
@@ -156,8 +156,30 @@ def test_few_labels_certify_a_joint_ladder(spark):
     good = [(i, prose(i) + "\nsame" * (20 if i < 15 else 0), "") for i in range(250)]
     bad = [(5000 + i, " ".join(f"w{i}x{k}#" for k in range(60)), "") for i in range(40)]
     labels = spark.createDataFrame([(i, 1) for i, *_ in good] + [(i, 0) for i, *_ in bad[:20]], "doc_id long, quality int")
-    judged = quality_rules.judge_quality(docs(spark, good + bad).drop("quality"), labels)
-    assert {r.doc_id for r in judged.where("kept").collect()} == {i for i, *_ in good}
+    judged = quality_rules.judge_quality(docs(spark, good + bad), labels)
+    assert {r.document.doc_id for r in judged.where("kept").collect()} == {i for i, *_ in good}
+
+
+def test_rare_languages_are_judged_together(spark):
+    # Ten languages with 40 good documents each: too few alone, enough together.  One more has enough of its own.
+    text = lambda i, mark: " ".join(f"word{i}x{k}{mark}" for k in range(60))
+    rows = [(i, text(i, ""), f"l{i % 10}") for i in range(400)] + [(i, text(i, ""), "own") for i in range(400, 800)]
+    bad = [(5000 + i, text(i, "####"), f"l{i % 10}" if i % 2 else "never labelled") for i in range(40)]
+    bad += [(6000 + i, text(i, "####"), "own") for i in range(40)]
+    table = spark.createDataFrame(rows + bad, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i, *_ in rows] + [(i, 0) for i, *_ in bad if i % 4], "doc_id long, quality int")
+    judged = quality_rules.judge_quality(table, labels)
+    assert {r.document.doc_id for r in judged.where("kept").collect()} == {i for i, *_ in rows}
+
+
+def test_without_base_rules_short_documents_stay(spark):
+    good = [(i, f"short text {i}", "") for i in range(300)]
+    bad = [(900 + i, f"#### $$$$ {i}", "") for i in range(30)]
+    labels = spark.createDataFrame([(i, 1) for i, *_ in good] + [(i, 0) for i, *_ in bad[:20]], "doc_id long, quality int")
+    judged = quality_rules.judge_quality(docs(spark, good + bad), labels, base_rules=False)
+    assert {r.document.doc_id for r in judged.where("kept").collect()} == {i for i, *_ in good}
+    assert judged.where("base_failed").count() == 330
+    assert quality_rules.judge_quality(docs(spark, good).limit(0), labels).count() == 0
 
 
 def test_ladder_only_gets_stricter():
@@ -185,7 +207,7 @@ def test_classifier_on_held_out_documents(spark):
             labels.append((i, int(kind != 1), int(kind == 0)))
     table = docs(spark, rows + [(1000, None, ""), (1001, "", "")])
     known = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
-    found = {r.doc_id: r.grading for r in classifier.grade_documents(table, known).collect()}
+    found = {r.document.doc_id: r.grading for r in classifier.grade_documents(table, known).collect()}
     right = [found[i].kept == (i % 3 == 2) for i in range(400, 600)]
     assert sum(right) >= 190 and 1000 in found
     assert all(0 <= g.expected_grade <= 2 for g in found.values())

@@ -136,24 +136,26 @@ def train(docs: DataFrame, grades: DataFrame, max_labelled: int = MAX_LABELLED)
 
 def grade_documents(docs: DataFrame, labels: DataFrame, *, least_grade: int = GRADES - 1,
                     least_probability: float = 0.5) -> DataFrame:
-    """The documents with a struct ``grading``: expected_grade, tail_probability and kept.
+    """Columns ``document``, a struct of the documents' columns, and ``grading``.
 
-    ``tail_probability`` is that of ``least_grade`` or more; a document is kept if it
-    reaches ``least_probability``.  Null and empty texts score like a text without any
-    known word.  If the labels don't hold two grades nothing can be learnt: the numbers
-    are null and all documents are kept.  No rows give no rows.
+    ``grading`` has expected_grade, tail_probability and kept.  ``tail_probability`` is that
+    of ``least_grade`` or more; a document is kept if it reaches ``least_probability``.  Null
+    and empty texts score like a text without any known word.  If the labels don't hold two
+    grades nothing can be learnt: the numbers are null and all documents are kept.  No rows
+    give no rows.
     """
     model = train(docs, graded(labels))
     if model is None:
-        return docs.withColumn("grading", F.expr(
-            "struct(CAST(NULL AS double) AS expected_grade, CAST(NULL AS double) AS tail_probability, true AS kept)"))
+        return docs.select(F.struct("*").alias("document"), F.expr(
+            "struct(CAST(NULL AS double) AS expected_grade, CAST(NULL AS double) AS tail_probability, true AS kept)"
+        ).alias("grading"))
 
     @F.pandas_udf("expected_grade double, tail_probability double")
     def grade(texts: pd.Series) -> pd.DataFrame:
         tails = model.tails(np.array([model.score(t or "") for t in texts], float))
         return pd.DataFrame({"expected_grade": tails.sum(axis=1), "tail_probability": tails[:, least_grade - 1]})
 
-    held = docs.withColumn("grading", grade(F.col("text").cast("string")))
-    return held.withColumn("grading", F.struct(
+    held = docs.select(F.struct("*").alias("document"), grade(F.col("text").cast("string")).alias("grading"))
+    return held.select("document", F.struct(
         "grading.expected_grade", "grading.tail_probability",
-        (F.col("grading.tail_probability") >= least_probability).alias("kept")))
+        (F.col("grading.tail_probability") >= least_probability).alias("kept")).alias("grading"))

@@ -7,7 +7,8 @@ good documents of a stratum are lost.  The rules are tested together: a step of
 ``LADDER`` has a cutoff for each of them, and if it rejects k of n good documents, this
 is tested with the exact binomial distribution.  Steps are tried from the mildest to the
 strictest and the first that fails ends the search, which needs no further correction;
-only the error probability is divided among the strata (Bonferroni).  Each rule then
+only the error probability is divided among the strata (Bonferroni).  Strata with too few
+labels to certify anything are pooled into one.  Each rule then
 takes its most useful cutoff that is no stricter than the last certified step, which can
 only lose fewer good documents.
 
@@ -53,16 +54,17 @@ LADDER = [
 
 
 def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Adds a struct ``quality`` with the counts of each whole text.
+    """The documents' columns as a struct ``document``, and the counts of each whole text as ``quality``.
 
     n_words, word_chars (code points in words), n_symbols, n_capitals (A-Z), n_lines
     (lines with a word), n_dup_lines (those equal to an earlier line) and n_repeat_words
     (words in three-word windows that occur at least twice).  A null text has no words.
     """
-    # The prefix keeps these apart from whatever columns the documents have.
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    # Within a struct the documents' columns can't clash with those made here.
+    docs = docs.select(F.struct("*").alias("document"))
+    text = F.coalesce(F.col("document")[text_col].cast("string"), F.lit(""))
     length_without = lambda drop: F.length(F.regexp_replace(text, drop, "")).cast("long")
-    step = docs.select("*", F.regexp_extract_all(text, F.lit(f"({WORD})"), F.lit(1)).alias("_q_words"),
+    step = docs.select("document", F.regexp_extract_all(text, F.lit(f"({WORD})"), F.lit(1)).alias("_q_words"),
                        F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD)).alias("_q_lines"))
     # Hash and place of each window, equal windows side by side.
     step = step.withColumn("_q_windows", F.expr("""
@@ -74,7 +76,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     # Each repeated window covers three words, less those that the one before covers.
     covered = F.expr("""aggregate(_q_repeated, struct(0L AS n, -3 AS last),
         (a, i) -> struct(a.n + least(3, i - a.last) AS n, i AS last), a -> a.n)""")
-    return step.select(*[F.col(f"`{c}`") for c in docs.columns], F.struct(
+    return step.select("document", F.struct(
         F.size("_q_words").cast("long").alias("n_words"),
         length_without(r"[\x20\x09-\x0D]+").alias("word_chars"),
         length_without(f"[^{SYMBOLS}]+").alias("n_symbols"),
@@ -96,7 +98,7 @@ def _value(rule: str) -> Column:
 
 
 def _stratum(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    return F.coalesce(F.col("document")[column].cast("string"), F.lit(""))
 
 
 def binomial_tail(k: int, n: int, p: float) -> float:
@@ -131,63 +133,73 @@ def certified_step(good: int, lost: list[int], error: float) -> dict[str, float]
 
 
 def certified_cutoffs(measured: DataFrame, labels: DataFrame, *, stratum: str = "lang",
-                      label: str = "quality") -> dict[str, dict[str, float]]:
-    """Cutoffs by rule and stratum from labels (doc_id; 1 good, 0 bad).
+                      label: str = "quality") -> dict[str | None, dict[str, float]]:
+    """Cutoffs by stratum and rule from labels (doc_id; 1 good, 0 bad).
 
-    Documents that the base rules reject don't count.  Of repeated labels the lowest
-    holds; null labels are left out.  A stratum with too few good documents to certify
-    anything gets no cutoff, and neither does a rule that catches too little.
+    Of repeated labels the lowest holds; null labels are left out.  Strata with too few
+    good documents to certify anything share the cutoffs of None, which are certified on
+    all of them together; if those are still too few there is no cutoff for them.  A rule
+    that catches too little has none either.
     """
     known = (labels.select(F.col("doc_id").alias("labelled"), F.col(label).alias("good"))
              .where("good IS NOT NULL").groupBy("labelled").agg(F.min("good").alias("good")))
-    rows = (measured.where(~base_failed()).join(known, F.col("doc_id") == F.col("labelled"))
+    rows = (measured.join(known, F.col("document.doc_id") == F.col("labelled"))
             .select("good", _stratum(stratum).alias("stratum"), *[_value(r).alias(r) for r in MEASURES]))
-    over = [F.count_if((F.col("good") == g) & (F.col(r) > c)).alias(f"{r}_{g}_{n}")
-            for r in MEASURES for g in (0, 1) for n, c in enumerate(CUTOFFS)]
-    lost_by_step = [F.count_if((F.col("good") == 1) & F.greatest(*[F.coalesce(F.col(r) > c, F.lit(False))
-                                                                   for r, c in step.items()])).alias(f"step_{n}")
-                    for n, step in enumerate(LADDER)]
+    counts = {"n": F.count_if(F.col("good") == 1)}
+    counts |= {f"{r}_{g}_{n}": F.count_if((F.col("good") == g) & (F.col(r) > c))
+               for r in MEASURES for g in (0, 1) for n, c in enumerate(CUTOFFS)}
+    counts |= {f"step_{n}": F.count_if((F.col("good") == 1) & F.greatest(*[F.coalesce(F.col(r) > c, F.lit(False))
+                                                                           for r, c in step.items()]))
+               for n, step in enumerate(LADDER)}
     # With fewer good documents even a step that loses none can't be certified.
-    least = math.log(1 - CONFIDENCE) / math.log1p(-MAX_FALSE_REJECTION)
-    counts = (rows.groupBy("stratum").agg(F.count_if(F.col("good") == 1).alias("n"), *over, *lost_by_step)
-              .where(F.col("n") >= least).collect())
-    chosen: dict[str, dict[str, float]] = {r: {} for r in MEASURES}
-    for row in counts:
-        error = (1 - CONFIDENCE) / len(counts)
+    enough = F.col("n") >= math.log(1 - CONFIDENCE) / math.log1p(-MAX_FALSE_REJECTION)
+    found = (rows.groupBy("stratum").agg(*[c.alias(name) for name, c in counts.items()])
+             .groupBy(F.when(enough, F.col("stratum")).alias("stratum"))
+             .agg(*[F.sum(name).alias(name) for name in counts]).where(enough).collect())
+    chosen: dict[str | None, dict[str, float]] = {}
+    for row in found:
+        error = (1 - CONFIDENCE) / len(found)
         step = certified_step(row["n"], [row[f"step_{n}"] for n in range(len(LADDER))], error)
+        chosen[row["stratum"]] = {}
         for r in MEASURES if step else ():
             certified = range(CUTOFFS.index(step[r]) + 1)
             lost, caught = ([row[f"{r}_{g}_{n}"] for n in certified] for g in (1, 0))
             cutoff = choose_cutoff(row["n"], lost, caught, MAX_FALSE_REJECTION, error)
             if cutoff is not None:
-                chosen[r][row["stratum"]] = cutoff
+                chosen[row["stratum"]][r] = cutoff
     return chosen
 
 
-def rejected(cutoffs: dict[str, dict[str, float]], stratum: str = "lang") -> Column:
+def rejected(cutoffs: dict[str | None, dict[str, float]], stratum: str = "lang") -> Column:
     """Whether a measure of the document exceeds its stratum's cutoff."""
+    own = sorted(s for s in cutoffs if s is not None)
     verdict = F.lit(False)
-    for rule, by_stratum in cutoffs.items():
-        if by_stratum:
-            pairs = [F.lit(x) for pair in sorted(by_stratum.items()) for x in pair]
-            limit = F.try_element_at(F.create_map(*pairs), _stratum(stratum))
-            verdict = verdict | F.coalesce(_value(rule) > limit, F.lit(False))
+    for rule in MEASURES:
+        limit = F.lit(cutoffs.get(None, {}).get(rule)).cast("double")
+        if own:
+            pairs = [x for s in own for x in (F.lit(s), F.lit(cutoffs[s].get(rule)).cast("double"))]
+            limit = F.when(_stratum(stratum).isin(own), F.try_element_at(F.create_map(*pairs), _stratum(stratum))
+                           ).otherwise(limit)
+        verdict = verdict | F.coalesce(_value(rule) > limit, F.lit(False))
     return verdict
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, keep_columns: list[str] | None = None) -> DataFrame:
-    """Documents with their ``quality`` counts, ``base_failed`` and ``kept``.
+def judge_quality(docs: DataFrame, labels: DataFrame, keep_columns: list[str] | None = None, *,
+                  base_rules: bool = True) -> DataFrame:
+    """Columns ``document``, ``quality`` (counts), ``base_failed`` and ``kept``.
 
-    ``keep_columns`` names the columns of the documents to return (default: all).  The
-    measured documents are written once to the shared folder and read for both the
-    cutoffs and the verdicts.  No rows give no rows.
+    ``document`` is a struct of the documents' columns, or of those in ``keep_columns``
+    besides doc_id and lang.  With ``base_rules`` a document is kept only if it has enough
+    words and repeats few of them, and the cutoffs are certified on those that do.  Without
+    them nothing but the certified cutoffs rejects, so the limit on good documents lost
+    covers every loss.  The measured documents are written once to the shared folder and
+    read for both the cutoffs and the verdicts.  No rows give no rows.
     """
-    columns = keep_columns or docs.columns
+    columns = dict.fromkeys([*keep_columns, "doc_id", "lang"] if keep_columns else docs.columns)
     at = fresh_store(docs.sparkSession, "quality")
-    measured = measure(docs).select(*dict.fromkeys([*columns, "doc_id", "lang"]), "quality")
-    measured.write.parquet(at)
+    (measure(docs).select(F.struct(*[F.col("document")[c].alias(c) for c in columns]).alias("document"), "quality")
+     .write.parquet(at))
     measured = docs.sparkSession.read.parquet(at)
-    cutoffs = certified_cutoffs(measured, labels)
-    failed = base_failed()
-    return measured.select(*columns, "quality", failed.alias("base_failed"),
-                           (~failed & ~rejected(cutoffs)).alias("kept"))
+    failed = base_failed() if base_rules else F.lit(False)
+    verdict = ~failed & ~rejected(certified_cutoffs(measured.where(~failed), labels))
+    return measured.select("document", "quality", base_failed().alias("base_failed"), verdict.alias("kept"))

@@ -78,13 +78,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     judged = quality_rules.judge_quality(read(spark, root, "documents"), read(spark, root, "labels"), ["doc_id"])
     counts = [F.col("quality")[c].alias(c) for c in
               ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    return judged.select("doc_id", *counts, "base_failed", "kept")
+    return judged.select("document.doc_id", *counts, "base_failed", "kept")
 
 
 def document_grades(spark: SparkSession, root: str) -> DataFrame:
     """Expected grade of every document and whether it is good enough to keep."""
     graded = classifier.grade_documents(read(spark, root, "documents"), read(spark, root, "labels"))
-    return graded.select("doc_id", "grading.*")
+    return graded.select("document.doc_id", "grading.*")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -54,15 +54,16 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                  shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Columns doc_id and fingerprint (the 64 bits as a signed long)."""
+    """Columns doc_id, row (a hash of id and text) and fingerprint (the 64 bits as a signed long)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found.view(np.int64))],
+                                             names=["doc_id", "row", "fingerprint"])
 
-    slim = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return slim.mapInArrow(run, "doc_id long, fingerprint long")
+    doc, text = F.col(id_col).cast("long"), F.col(text_col).cast("string")
+    slim = docs.select(doc.alias("doc_id"), F.xxhash64(doc, text).alias("row"), text.alias("text"))
+    return slim.mapInArrow(run, "doc_id long, row long, fingerprint long")
 
 
 def _segments(count: int) -> list[tuple[int, int]]:
@@ -109,6 +110,21 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -
             .select("a", "b"))
 
 
+def _components(marks: DataFrame, at: str, max_distance: int) -> DataFrame:
+    """Every fingerprint with the ``first`` row (doc_id, row) of its component, null ids last."""
+    spark = marks.sparkSession
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    marks.groupBy("fingerprint").agg(first.alias("first")).write.parquet(f"{at}/nodes")
+    nodes = spark.read.parquet(f"{at}/nodes")
+    roots = connected_components(linked_fingerprints(nodes.select("fingerprint"), max_distance), f"{at}/links")
+    least = (nodes.join(roots, F.col("fingerprint") == F.col("node"))
+             .groupBy("root").agg(F.min("first").alias("least")))
+    named = roots.join(least, "root").select(F.col("node").alias("fingerprint"), "least")
+    (nodes.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("least", "first").alias("first"))
+     .write.parquet(f"{at}/components"))
+    return spark.read.parquet(f"{at}/components")
+
+
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row per document: doc_id, fingerprint (long) and component_id.
@@ -119,32 +135,24 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     id takes part; its component has a null id if no document in it has one.  Rows
     that repeat are all returned.  No rows give no rows.
     """
-    spark = docs.sparkSession
-    at = fresh_store(spark, "simhash")
+    at = fresh_store(docs.sparkSession, "simhash")
     fingerprints(docs, id_col=id_col, text_col=text_col, shingle_words=shingle_words).write.parquet(f"{at}/marks")
-    marks = spark.read.parquet(f"{at}/marks")
-    marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).write.parquet(f"{at}/nodes")
-    nodes = spark.read.parquet(f"{at}/nodes")
-    roots = connected_components(linked_fingerprints(nodes.select("fingerprint"), max_distance), f"{at}/links")
-    smallest = (nodes.join(roots, F.col("fingerprint") == F.col("node"))
-                .groupBy("root").agg(F.min("first_id").alias("component_id")))
-    named = roots.join(smallest, "root").select(F.col("node").alias("fingerprint"), "component_id")
-    (nodes.join(named, "fingerprint", "left")
-     .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
-     .write.parquet(f"{at}/components"))
-    return marks.join(spark.read.parquet(f"{at}/components"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    marks = docs.sparkSession.read.parquet(f"{at}/marks")
+    return marks.join(_components(marks, at, max_distance), "fingerprint").select(
+        "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS,
                      max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents with one of each component left: the one with the smallest doc_id.
+    """The documents with one row of each component left: one with the smallest doc_id.
 
-    Of rows that repeat this id one stays.  Rows without an id can't be named as copies;
-    of those with equal texts one stays.
+    Texts of other components that share this id stay.  A row without an id stays only
+    if no document of its component has one.
     """
-    found = near_duplicates(docs, shingle_words=shingle_words, max_distance=max_distance)
-    gone = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    text = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return (docs.join(gone, "doc_id", "left_anti").withColumn("_text", text)
-            .dropDuplicates(["doc_id", "_text"]).select(*docs.columns))
+    at = fresh_store(docs.sparkSession, "simhash")
+    fingerprints(docs, shingle_words=shingle_words).write.parquet(f"{at}/marks")
+    kept = _components(docs.sparkSession.read.parquet(f"{at}/marks"), at, max_distance).select("first.row")
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("doc_id"),
+                       F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("row"))
+    # Of exact copies with one id the join lets all through.
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row", "doc_id"]).select("document.*")
