@@ -15,15 +15,15 @@ from yardsight.session import fresh_store
 
 
 def follow_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents that fail the quality rules."""
-    judged = quality_rules.judge_quality(docs, read(spark, root, "labels"))
-    return judged.where("kept").select(*docs.columns)
+    """Drops documents that exceed the certified cutoffs; short ones are no worse for training."""
+    judged = quality_rules.judge_quality(docs, read(spark, root, "labels"), base_rules=False)
+    return judged.where("kept").select("document.*")
 
 
 def pass_classifier(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that are more likely poor or harmful than good."""
     graded = classifier.grade_documents(docs, read(spark, root, "labels"))
-    return graded.where("grading.kept").select(*docs.columns)
+    return graded.where("grading.kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
