@@ -15,7 +15,7 @@ from yardsight.streaming.alerts import MachineAlertSink
 def test_late_and_repeated_readings_correct_the_alerts(spark):
     t = YardTables(spark, sf_dir("odd"))
     part = F.pmod(F.hash("received_at_utc"), F.lit(12))
-    sink = MachineAlertSink(spark, fresh_store(spark, "alerts-test"), t.machines)
+    sink = MachineAlertSink(spark, fresh_store(spark, "alerts-test"), lambda: t)
     # Most readings first, then some from all over the history, then these again with the rest.
     for n, some in enumerate([part > 2, part == 1, part < 3]):
         sink(t.machine_readings.where(some), n)

@@ -6,8 +6,11 @@ import glob
 import os
 import tempfile
 
+from types import SimpleNamespace
+
 from builders import event, events, locations, operators_frame, products, units
 from conftest import diff
+from yardsight.operators.ingest import scan_event_ingest
 from yardsight.operators.movement import daily_movement
 from yardsight.operators.scanlog import unit_state
 from yardsight.session import fresh_store
@@ -38,9 +41,13 @@ def write_files(spark, folder, batches, start=0):
         os.link(part, f"{folder}/scan_events.parquet/{i}.parquet")
 
 
+def references(spark):
+    return SimpleNamespace(tagged_units=units(spark), products=products(spark), operators=operators_frame(spark),
+                           locations=locations(spark))
+
+
 def drain(spark, feed, store):
-    sink = ScanLogSink(spark, store, units(spark), products(spark), operators_frame(spark),
-                       locations(spark))
+    sink = ScanLogSink(spark, store, lambda: references(spark))
     src = read_stream(spark, feed, "scan_events", max_files_per_trigger=1)
     run_stream(src, sink, f"{store}/_checkpoint")
     return sink
@@ -55,7 +62,7 @@ def test_stream_equals_batch_and_restart_resumes(spark):
     want = daily_movement(events(spark, all_rows), units(spark), products(spark), locations(spark))
     got = sink.rollup.table().drop("loaded_by_run_id")
     assert not diff(got.collect(), want.collect())
-    assert sink.log.read().select("batch").distinct().count() == 3
+    assert sink.log.read().select("judged_in").distinct().count() == 3
 
     write_files(spark, feed, [LATER], start=len(FILES))
     sink = drain(spark, feed, store)
@@ -77,8 +84,7 @@ def test_replayed_batch_is_idempotent(spark):
     feed = tempfile.mkdtemp(prefix="feed-")
     store = fresh_store(spark, "replay-test")
     write_files(spark, feed, FILES[:1])
-    sink = ScanLogSink(spark, store, units(spark), products(spark), operators_frame(spark),
-                       locations(spark))
+    sink = ScanLogSink(spark, store, lambda: references(spark))
     batch = events(spark, FILES[0])
     sink(batch, 0)
     first = sink.rollup.table().collect()
@@ -115,7 +121,7 @@ def test_machine_hourly_stream_late_and_repeated_readings(spark):
         frame(spark, "machine_readings", rows).coalesce(1).write.mode("append").parquet(
             f"{feed}/machine_readings.parquet")
     store = fresh_store(spark, "hourly-test")
-    sink = MachineHourlySink(spark, store, machines)
+    sink = MachineHourlySink(spark, store, lambda: SimpleNamespace(machines=machines))
     src = read_stream(spark, feed, "machine_readings", max_files_per_trigger=1)
     run_stream(src, sink, f"{store}/_checkpoint")
     everything = frame(spark, "machine_readings", b1 + b2)
@@ -143,7 +149,7 @@ def test_ping_sink_lands_once_and_quarantines(spark):
                     heading_deg=370, recorded_at_utc=ts(rec), received_at_utc=ts(rec))
 
     store = fresh_store(spark, "ping-test")
-    sink = PingSink(spark, store, deliveries, utc_literal("2025-07-08 00:00:00"))
+    sink = PingSink(spark, store, lambda: SimpleNamespace(deliveries=deliveries), utc_literal("2025-07-08 00:00:00"))
     b1 = frame(spark, "gps_pings", [ping(1, 1, 29.5, "2025-03-01 09:00:00"),
                                     ping(2, 1, float("nan"), "2025-03-01 09:15:00")])
     b2 = frame(spark, "gps_pings", [ping(1, 1, 29.5, "2025-03-01 09:00:00"),
@@ -173,3 +179,63 @@ def test_unit_state_versions(spark):
     now = {r.item_id: r.status for r in table.read().collect()}
     before = {r.item_id: r.status for r in table.read(1).collect()}
     assert now[10] == "CheckedOut" and before[10] == "InYard" and now[11] is None
+
+
+def test_references_registered_late_give_the_batch_result(spark):
+    # Made-up feed: unit 12, operator 7 and location 3 are registered only after their scans came in.
+    late = references(spark)
+    missing = SimpleNamespace(tagged_units=late.tagged_units.where("item_id <> 12"),
+                              products=late.products, operators=late.operators.where("operator_id <> 7"),
+                              locations=late.locations.where("location_id <> 3"))
+    without_operator = SimpleNamespace(**{**vars(late), "operators": missing.operators})
+    batches = [FILES[0] + FILES[2][1:], FILES[1], LATER]
+    known = iter([missing, without_operator, late])
+    now = []
+    sink = ScanLogSink(spark, fresh_store(spark, "late-references"), lambda: now[-1])
+    everything = []
+    for n, rows in enumerate(batches):
+        now.append(next(known))
+        sink(events(spark, rows), n)
+        everything += rows
+        log = events(spark, everything)
+        want = daily_movement(log, now[-1].tagged_units, late.products, now[-1].locations)
+        assert not diff(sink.rollup.table().drop("loaded_by_run_id").collect(), want.collect()), n
+        clean, waiting = scan_event_ingest(log, now[-1].tagged_units, now[-1].operators, now[-1].locations)
+        assert not diff(sink.clean_log().collect(), clean.collect()), n
+        reasons = lambda rows: sorted((r.event_id, r.reason) for r in rows.collect())
+        assert reasons(sink.quarantined()) == reasons(waiting), n
+        state = unit_state(late.tagged_units, log).select("item_id", "tag_id", "status", "location_id",
+                                                          "last_moved_at_utc", "event_count")
+        assert not diff(sink.unit_state_table(late.tagged_units).collect(), state.collect()), n
+    assert reasons(sink.quarantined()) == [(6, "unknown operator")]
+
+
+def test_positions_whose_delivery_is_registered_late(spark):
+    from builders import frame, ts
+    from yardsight.functions.time import utc_literal
+    from yardsight.operators.fleet import gps_ping_ingest
+    from yardsight.streaming.jobs import PingSink
+
+    def delivery(i, truck, status, arrived):
+        # Made-up trips.
+        return dict(delivery_id=i, client_request_id=f"r{i}", truck_id=truck, driver_operator_id=7, from_site_id=1,
+                    to_site_id=2, status=status, departed_at_utc=ts("2025-03-01 08:00:00"),
+                    arrived_at_utc=ts(arrived) if arrived else None, arrival_location_id=None, item_ids=[10])
+
+    pings = frame(spark, "gps_pings", [
+        dict(ping_id=i, truck_id=1 + i % 2, latitude=29.5, longitude=-95.0, speed_mph=None, heading_deg=None,
+             recorded_at_utc=ts(f"2025-03-01 {8 + i:02}:30:00"), received_at_utc=ts("2025-03-02 00:00:00")) for i in range(8)])
+    stages = [[delivery(1, 1, "InTransit", None)],
+              [delivery(1, 1, "Delivered", "2025-03-01 11:00:00"), delivery(2, 2, "InTransit", None)]]
+    now = []
+    sink = PingSink(spark, fresh_store(spark, "late-deliveries"), lambda: SimpleNamespace(deliveries=now[-1]))
+    now.append(frame(spark, "deliveries", stages[0]))
+    sink(pings.where("ping_id < 6"), 0)
+    assert {r.ping_id: r.delivery_id for r in sink.pings().collect()} == {0: 1, 2: 1, 4: 1}
+    assert {r.ping_id for r in sink.quarantine().collect()} == {1, 3, 5}
+    now.append(frame(spark, "deliveries", stages[1]))
+    sink(pings.where("ping_id > 3"), 1)
+    want = gps_ping_ingest(pings, now[-1], utc_literal("2025-03-01 15:30:00"))
+    assert not diff(sink.pings().collect(), want.collect())
+    assert {r.ping_id: r.delivery_id for r in sink.pings().collect()} == {0: 1, 1: 2, 2: 1, 3: 2, 4: None, 5: 2, 6: None, 7: 2}
+    assert sink.quarantine().count() == 0

@@ -8,12 +8,15 @@ two before it.  These days are rebuilt from the landed readings and replaced at
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.telemetry import machine_alerts, resolve_readings
 from ..sources.store import PartitionStore
+from ..sources.tables import YardTables
 from .jobs import READING_SCHEMA, committed
 from .landing import LandedLog, new_rows
 
@@ -24,10 +27,11 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("temperature_c", T.DecimalType(6, 1)), T.StructField("alert_date", T.DateType())])
 
 
-def days_to_rebuild(readings: DataFrame, batch_id: int) -> DataFrame:
-    """Machine days near those of the batch; ``redo`` marks the ones whose alerts may change."""
-    days = (readings.groupBy("machine_id", "recorded_date")
-            .agg(F.max(F.col("batch") == batch_id).alias("landed"))
+def days_to_rebuild(readings: DataFrame, landed: DataFrame) -> DataFrame:
+    """Machine days near those that ``landed``; ``redo`` marks the ones whose alerts may change."""
+    days = (readings.select("machine_id", "recorded_date", F.lit(False).alias("new"))
+            .union(landed.select("machine_id", "recorded_date", F.lit(True)))
+            .groupBy("machine_id", "recorded_date").agg(F.max("new").alias("landed"))
             .withColumn("n", F.row_number().over(Window.partitionBy("machine_id").orderBy("recorded_date"))))
     near = (days.where("landed")
             .select("machine_id", "n", F.explode(F.sequence(F.lit(-3), F.lit(3))).alias("step"))
@@ -39,19 +43,21 @@ def days_to_rebuild(readings: DataFrame, batch_id: int) -> DataFrame:
 class MachineAlertSink:
     """Lands resolved readings and keeps one table of state changes, hot readings and fault streaks."""
 
-    def __init__(self, spark: SparkSession, root: str, machines: DataFrame):
-        self.machines = machines
-        self.log = LandedLog(spark, f"{root}/readings", READING_SCHEMA, "recorded_date")
+    def __init__(self, spark: SparkSession, root: str, tables: Callable[[], YardTables]):
+        self.tables = tables
+        self.log = LandedLog(spark, f"{root}/readings", READING_SCHEMA, "recorded_date", "received_at_utc")
         self.alerts = PartitionStore(spark, f"{root}/alerts", "alert_date", ALERT_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if committed(self.alerts, batch_id):
             return
-        fresh = new_rows(resolve_readings(batch, self.machines), self.log.read(exclude_batch=batch_id),
-                         READING_SCHEMA.fieldNames(), "received_at_utc")
-        self.log.land(batch_id, fresh, F.to_date("recorded_at_utc"))
+        machines = self.tables().machines
+        if not self.log.has(batch_id):
+            fresh = new_rows(resolve_readings(batch, machines), self.log.read(), READING_SCHEMA.fieldNames(),
+                             "received_at_utc")
+            self.log.land(batch_id, fresh, F.to_date("recorded_at_utc"))
         landed = self.log.read()
-        near = days_to_rebuild(landed, batch_id)
+        near = days_to_rebuild(landed, self.log.last_batch())
         # Only dates come to the driver, to read no other partitions.
         dates = near.groupBy("recorded_date").agg(F.max("redo").alias("redo")).collect()
         record = self.alerts.commit_record()
@@ -62,8 +68,8 @@ class MachineAlertSink:
         redone = [d.recorded_date for d in dates if d.redo]
         around = (landed.where(F.col("recorded_date").isin([d.recorded_date for d in dates]))
                   .join(near, ["machine_id", "recorded_date"], "left_semi")
-                  .drop("batch", "recorded_date"))
-        rebuilt = (machine_alerts(around, self.machines).withColumn("alert_date", F.to_date("at_utc"))
+                  .drop("recorded_date"))
+        rebuilt = (machine_alerts(around, machines).withColumn("alert_date", F.to_date("at_utc"))
                    .join(redo, ["machine_id", "alert_date"], "left_semi"))
         kept = (self.alerts.read(record).where(F.col("alert_date").isin(redone))
                 .join(redo, ["machine_id", "alert_date"], "left_anti"))
