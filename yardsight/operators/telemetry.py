@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.registers import decode_status_block, encode_status_block
@@ -14,6 +14,7 @@ from .ordered import lag_across_buckets, positions_across_buckets
 READING_COLUMNS = ["machine_id", "recorded_at_utc", "temperature_c", "status_code",
                    "cycle_count", "fault_code", "received_at_utc"]
 READING_ORDER = ["recorded_at_utc", "received_at_utc", "status_code"]
+LATEST_READINGS = 20_000   # that a machine's gateway holds
 FAULT_STATUS = 3
 RUNNING_STATUS = 2
 MIN_FAULT_STREAK = 3
@@ -55,6 +56,30 @@ def ingest_counts(machine_readings: DataFrame, machines: DataFrame) -> DataFrame
         "rows_dropped", F.col("rows_sent") - F.col("rows_stored"))
 
 
+def latest_readings(readings: DataFrame, n: int = LATEST_READINGS) -> DataFrame:
+    """The readings of each machine that have fewer than ``n`` later ones; ties at the limit all stay.
+
+    Readings per day find the day in which the limit falls, and only that day's times are
+    then counted, so no machine's history is sorted in one task.
+    """
+    day = F.to_date("recorded_at_utc")
+    newer = lambda col: Window.partitionBy("machine_id").orderBy(F.desc(col)).rowsBetween(Window.unboundedPreceding, -1)
+    days = (readings.groupBy("machine_id", day.alias("day")).agg(F.count("*").alias("n"))
+            .withColumn("later", F.coalesce(F.sum("n").over(newer("day")), F.lit(0))).where(F.col("later") < n))
+    crossed = days.where(F.col("later") + F.col("n") > n).select("machine_id", "day", "later")
+    times = (readings.withColumn("day", day).join(crossed, ["machine_id", "day"])
+             .groupBy("machine_id", "recorded_at_utc", "later").agg(F.count("*").alias("n"))
+             .withColumn("within", F.coalesce(F.sum("n").over(newer("recorded_at_utc")), F.lit(0))))
+    limit = times.where(F.col("later") + F.col("within") < n).select("machine_id", F.col("recorded_at_utc").alias("since"))
+    whole = days.select("machine_id", F.col("day").cast("timestamp").alias("since"))
+    # A day that is crossed counts from its limit, an earlier start of the day doesn't.
+    since = (whole.join(crossed.select("machine_id", F.col("day").cast("timestamp").alias("since")),
+                        ["machine_id", "since"], "left_anti").unionByName(limit)
+             .groupBy("machine_id").agg(F.min("since").alias("since")))
+    return (readings.join(since, "machine_id").where(F.col("recorded_at_utc") >= F.col("since"))
+            .select(*READING_COLUMNS))
+
+
 def machine_hourly(readings: DataFrame) -> DataFrame:
     """Hourly health per machine from clean, distinct readings."""
     hour = F.date_trunc("HOUR", F.col("recorded_at_utc"))

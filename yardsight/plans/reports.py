@@ -324,6 +324,11 @@ def machine_reading_ingest(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.machine_reading_ingest(t.machine_readings, t.machines)
 
 
+def machine_latest_readings(spark: SparkSession, root: str, n: int = telemetry.LATEST_READINGS) -> DataFrame:
+    """The newest ``n`` readings of every machine, for live charts and for sending again."""
+    return telemetry.latest_readings(machine_reading_ingest(spark, root), n)
+
+
 def machine_hourly(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.machine_hourly(machine_reading_ingest(spark, root))
 
