@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import utc_literal
 from ..operators import (audit, calendar, commands, exceptions, fleet, history, inventory,
-                         job_runs, lookups, movement, replay, stays, telemetry, yard_replay)
+                         job_runs, lookups, movement, replay, schema_rules, stays, telemetry, yard_replay)
 from ..operators.scanlog import event_sides, item_state, unit_state
 from ..session import fresh_store, pin_utc
 from ..sources.tables import YardTables
@@ -324,6 +324,11 @@ def machine_reading_ingest(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.machine_reading_ingest(t.machine_readings, t.machines)
 
 
+def schema_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of all tables that break each rule of the schema."""
+    return schema_rules.schema_audit(_tables(spark, root))
+
+
 def machine_latest_readings(spark: SparkSession, root: str, n: int = telemetry.LATEST_READINGS) -> DataFrame:
     """The newest ``n`` readings of every machine, for live charts and for sending again."""
     return telemetry.latest_readings(machine_reading_ingest(spark, root), n)
