@@ -40,3 +40,11 @@ def test_negative_weights_and_constant_values():
     values = np.array([[-3, 5], [-3, 5], [4, -2]])
     ids, scores = SlicedBlock(np.array([9, 2, 5]), values).best(np.array([-7, 2]), 2)
     assert sorted(zip(ids.tolist(), scores.tolist())) == [(2, 31), (9, 31)]
+
+
+def test_vectors_of_other_lengths_take_no_part(spark):
+    rows = [(0, [1.0, 2.0]), (1, [2.0, 1.0]), (20, [1.0, 1.0]), (40, []), (41, [1.0]), (60, [1.0, 2.0, 3.0])]
+    found = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id % 20 = 0").collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(0, 1), (0, 20), (20, 0), (20, 1)}
+    only_empty = spark.createDataFrame([(0, []), (1, [])], "vec_id long, embedding array<float>")
+    assert top_k(only_empty, "vec_id % 20 = 0").count() == 0

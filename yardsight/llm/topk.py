@@ -155,8 +155,8 @@ def top_k(vectors: DataFrame, is_query, k: int = 20, *, id_col: str = "vec_id",
     ``is_query`` is a condition on vec_id.  Returns query_id, rank (from 1), vec_id and
     score; ties go to the smaller vec_id, and fewer than k other rows are all returned.
     Queries and index both come in blocks, and each pair of blocks is one piece of work.
-    All vectors must have the same number of components.  What ``quantised`` leaves out
-    takes no part.  No rows give no rows.
+    What ``quantised`` leaves out takes no part, and neither do vectors of another length
+    than most have (if tied, the longer length holds).  No rows give no rows.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,6 +172,9 @@ def top_k(vectors: DataFrame, is_query, k: int = 20, *, id_col: str = "vec_id",
     at = fresh_store(vectors.sparkSession, "topk")
     quantised(vectors, id_col, vector_col).write.parquet(f"{at}/vectors")
     rows = vectors.sparkSession.read.parquet(f"{at}/vectors")
+    length = F.size("values")
+    common = rows.groupBy(length.alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    rows = rows.where(length == (common["length"] if common else 0)).where(length > 0)
     index = build_index(rows, f"{at}/index", block_rows)
     asked = rows.where(is_query)
     groups = max(1, math.ceil(asked.count() / QUERY_ROWS))
