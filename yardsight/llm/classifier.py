@@ -155,7 +155,9 @@ def grade_documents(docs: DataFrame, labels: DataFrame, *, least_grade: int = GR
         tails = model.tails(np.array([model.score(t or "") for t in texts], float))
         return pd.DataFrame({"expected_grade": tails.sum(axis=1), "tail_probability": tails[:, least_grade - 1]})
 
-    held = docs.select(F.struct("*").alias("document"), grade(F.col("text").cast("string")).alias("grading"))
-    return held.select("document", F.struct(
-        "grading.expected_grade", "grading.tail_probability",
-        (F.col("grading.tail_probability") >= least_probability).alias("kept")).alias("grading"))
+    # Made into a struct only afterwards, the columns that nobody reads needn't wait for the grades.
+    found = "_" * (max(map(len, docs.columns)) + 1)
+    held = docs.select("*", grade(F.col("text").cast("string")).alias(found))
+    return held.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.struct(
+        F.col(found)["expected_grade"].alias("expected_grade"), F.col(found)["tail_probability"].alias("tail_probability"),
+        (F.col(found)["tail_probability"] >= least_probability).alias("kept")).alias("grading"))
