@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import local_date, seconds_between
-from .scanlog import distinct_events, located
+from .ordered import lag_across_buckets
+from .scanlog import IN_YARD_EVENTS, distinct_events, located
 
 LATE_AFTER_SECONDS = 3600
 
@@ -93,3 +94,28 @@ def late_data_impact(scan_events: DataFrame, locations: DataFrame) -> DataFrame:
             .select("arrival_date", "events",
                     F.coalesce(F.col("affected_days"), F.lit(0)).cast("long").alias("affected_days"),
                     "late_events", "max_lag_hours"))
+
+
+def missing_scans(scan_events: DataFrame) -> DataFrame:
+    """Events that don't follow from the unit's event before them, by scan time.
+
+    A movement between the two went unscanned or its scan got lost.  A unit's first event
+    must be its receipt; later ones must leave from where the unit was last seen.
+    """
+    ev = distinct_events(scan_events, "event_id", "item_id", "event_type", "from_location_id",
+                         "to_location_id", "scanned_at_utc")
+    seen = lag_across_buckets(ev, ["item_id"], F.trunc(F.to_date("scanned_at_utc"), "month"),
+                              ["scanned_at_utc", "event_id"],
+                              ["event_id", "event_type", "to_location_id", "scanned_at_utc"])
+    kind, before = F.col("event_type"), F.col("prev_event_type")
+    leaves_from_there = (before.isin(*IN_YARD_EVENTS)
+                         & F.col("from_location_id").eqNullSafe(F.col("prev_to_location_id")))
+    fits = (F.when(kind == "Receive", F.col("prev_event_id").isNull())
+            .when(kind == "CheckIn", before == "CheckOut")
+            .when(kind == "Deliver", before == "LoadTruck")
+            .otherwise(leaves_from_there))
+    return seen.where(~F.coalesce(fits, F.lit(False))).select(
+        "event_id", "item_id", "event_type", F.col("prev_event_id").alias("previous_event_id"),
+        F.col("prev_to_location_id").alias("expected_location_id"), "from_location_id",
+        F.col("prev_scanned_at_utc").alias("missing_after_utc"),
+        F.col("scanned_at_utc").alias("missing_before_utc"))

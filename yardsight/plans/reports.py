@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_literal
-from ..operators import (audit, calendar, commands, exceptions, fleet, history, inventory,
+from ..operators import (audit, calendar, commands, downtime, exceptions, fleet, history, inventory,
                          job_runs, lookups, movement, replay, schema_rules, stays, telemetry, yard_replay)
 from ..operators.scanlog import event_sides, item_state, unit_state
 from ..session import fresh_store, pin_utc
@@ -100,6 +100,11 @@ def scan_sync_lag(spark: SparkSession, root: str) -> DataFrame:
     return history.scan_sync_lag(t.scan_events, t.stations)
 
 
+def missing_scans(spark: SparkSession, root: str) -> DataFrame:
+    """Where units' scan histories don't connect, and between which times a scan is missing."""
+    return history.missing_scans(_tables(spark, root).scan_events)
+
+
 def late_data_impact(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return history.late_data_impact(t.scan_events, t.locations)
@@ -360,6 +365,13 @@ def fault_streaks(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.fault_streaks(machine_reading_ingest(spark, root))
 
 
+def fault_queue(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """What machine downtime costs: units, tons and hours that wait during each lasting fault."""
+    t = _tables(spark, root)
+    return downtime.fault_queue(fault_streaks(spark, root), location_stays(spark, root, as_of), t.machines,
+                                t.tagged_units)
+
+
 def temperature_alerts(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return telemetry.temperature_alerts(machine_reading_ingest(spark, root), t.machines)
