@@ -49,12 +49,11 @@ def key_matches(tables: dict[str, DataFrame], from_table: str, key: str, to_tabl
             F.lit(from_table).alias("from_table"), F.lit(to_table).alias("to_table"), "*")
 
 
-def star_schema_publish(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Writes the eleven tables of the dashboards under ``store``; one row per relationship."""
+def model_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The eleven tables of the dashboards, by name."""
     pin_utc(spark)
     t = YardTables(spark, root)
-    store = store or fresh_store(spark, "star-schema")
-    model = {
+    return {
         "date": reports.calendar_dim(spark, root),
         "location": t.locations,
         "product": t.products,
@@ -67,7 +66,16 @@ def star_schema_publish(spark: SparkSession, root: str, store: str | None = None
         "ping": reports.gps_ping_ingest(spark, root),
         "exception": lookups.scan_exceptions_view(t.scan_exceptions),
     }
-    for name, table in model.items():
+
+
+def publish(spark: SparkSession, tables: dict[str, DataFrame], store: str) -> dict[str, DataFrame]:
+    """Writes the tables under ``store`` and returns them as published."""
+    for name, table in tables.items():
         table.write.parquet(f"{store}/{name}")
-    tables = {name: spark.read.parquet(f"{store}/{name}") for name in model}
+    return {name: spark.read.parquet(f"{store}/{name}") for name in tables}
+
+
+def star_schema_publish(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Writes the eleven tables of the dashboards under ``store``; one row per relationship."""
+    tables = publish(spark, model_tables(spark, root), store or fresh_store(spark, "star-schema"))
     return reduce(DataFrame.unionByName, [key_matches(tables, *r) for r in RELATIONSHIPS])
