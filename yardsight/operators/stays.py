@@ -32,8 +32,13 @@ def location_stays(scan_events: DataFrame, locations: DataFrame, as_of: Column)
     nxt = (lead_across_buckets(ev, ["item_id"], month, ["scanned_at_utc", "event_id"],
                                ["scanned_at_utc"], prefix="_next_")
            .withColumnRenamed("_next_scanned_at_utc", "departed_at_utc"))
+    return described_stays(nxt, locations, as_of)
+
+
+def described_stays(linked: DataFrame, locations: DataFrame, as_of: Column) -> DataFrame:
+    """Stays from events with the time of their unit's next event; unknown locations have none."""
     locs = located(locations).select(F.col("location_id").alias("to_location_id"), "zone")
-    stays = nxt.join(locs, "to_location_id", "inner")
+    stays = linked.join(locs, "to_location_id", "inner")
     end = F.coalesce(F.col("departed_at_utc"), as_of)
     minutes = minute_boundaries(F.col("scanned_at_utc"), end).cast("decimal(20,0)")
     dwell = F.round(minutes / F.lit(60).cast("decimal(2,0)"), 2).cast("decimal(10,2)")
