@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 
 import pytest
 
@@ -42,6 +43,18 @@ def test_unwanted_sites_are_blocked_without_a_rule(spark):
     assert {r.page_id for r in found.where("verdict = 'block'").collect()} == set(range(60))
 
 
+def test_long_paths_take_as_many_steps_as_they_have_branchings(spark):
+    """Made-up crawler traps: one repeats a segment, the other has a new one at each of its levels."""
+    paths = [("again", "/x" * 2000 + f"/{n}") for n in range(6)]
+    paths += [("never", "/" + "/".join(f"{n}-{level}" for level in range(1500))) for n in range(6)]
+    paths += [("again", "/x/x")]
+    urls = spark.createDataFrame([(host, path, 1) for host, path in paths], "host string, path string, bad int")
+    at = fresh_store(spark, "traps")
+    found = {(r.host, r.path): r.template for r in url_filter.path_templates(urls, at).collect()}
+    assert [found[p] for p in paths] == ["/x" * 2000 + "/*"] * 6 + ["/*" * 1500] * 6 + ["/x/x"]
+    assert len(os.listdir(at)) <= 3
+
+
 def test_small_deep_and_scattered_bad_sections_are_blocked(spark):
     # Made-up sites: (start of the urls, how many, whether they are bad).
     parts = [(f"http://large.test/s{k}/", 50, 0) for k in range(19)] + [("http://large.test/bad/", 50, 1)]

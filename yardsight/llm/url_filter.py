@@ -99,28 +99,52 @@ def path_templates(urls: DataFrame, at: str) -> DataFrame:
     Returns host, path, template, node (the template without its last segment) and, for
     the path, labelled and bad (counts of urls).  A node with too few labelled urls to
     keep any segment is not split further: all below it is ``**``.
+
+    Levels at which all paths of a node go the same way are passed in one step, so the
+    number of steps follows the branchings of the tree and not the length of its paths.
     """
     spark = urls.sparkSession
     segments = F.split("path", "/")   # the first one is empty
     (urls.groupBy("host", "path").agg(F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-     .select("*", F.lit("").alias("template"), F.lit("").alias("node"), (F.size(segments) > 1).alias("open"))
+     .select("*", F.lit("").alias("template"), F.lit("").alias("node"), F.lit(1).alias("depth"),
+             (F.size(segments) > 1).alias("open"))
      .write.parquet(f"{at}/0"))
-    level = 0
-    while not (paths := spark.read.parquet(f"{at}/{level}").where("open")).isEmpty():
-        level += 1
-        paths = paths.withColumn("segment", F.get(segments, F.lit(level)))
-        counts = paths.groupBy("host", "template", "segment").agg(F.sum("labelled").alias("here"))
-        literal = (counts.where(F.col("here") >= LITERAL_URLS)
-                   .select("host", "template", "segment", F.lit(True).alias("stays")))
-        split = (counts.groupBy("host", "template").agg(F.sum("here").alias("all"))
-                 .where(F.col("all") >= LITERAL_URLS).select("host", "template", F.lit(True).alias("splits")))
-        step = F.when(F.col("stays"), F.col("segment")).when(F.col("splits"), "*").otherwise("**")
-        (paths.join(literal, ["host", "template", "segment"], "left").join(split, ["host", "template"], "left")
-         .select("host", "path", "labelled", "bad", F.concat("template", F.lit("/"), step).alias("template"),
-                 F.col("template").alias("node"),
-                 (F.col("splits").isNotNull() & (F.size(segments) > level + 1)).alias("open"))
-         .write.parquet(f"{at}/{level}"))
-    return spark.read.parquet(*[f"{at}/{n}" for n in range(level + 1)]).where("NOT open").drop("open")
+    step = 0
+    while not (paths := spark.read.parquet(f"{at}/{step}").where("open")).isEmpty():
+        step += 1
+        _follow(paths.withColumn("rest", F.slice(segments, F.col("depth") + 1, F.size(segments)))).write.parquet(f"{at}/{step}")
+    return spark.read.parquet(*[f"{at}/{n}" for n in range(step + 1)]).where("NOT open").drop("open", "depth")
+
+
+def _follow(paths: DataFrame) -> DataFrame:
+    """Takes the paths of each node through its next branching, or to their ends if there is none."""
+    counts = (paths.select("host", "template", "labelled", F.posexplode("rest").alias("level", "segment"))
+              .groupBy("host", "template", "level", "segment").agg(F.sum("labelled").alias("here")))
+    stays = F.col("here") >= LITERAL_URLS
+    levels = counts.groupBy("host", "template", "level").agg(
+        (F.sum("here") >= LITERAL_URLS).alias("splits"), F.max(F.when(stays, F.col("segment"))).alias("literal"),
+        (F.count_if(stays) + F.max((~stays).cast("int"))).alias("ways"))
+    parts = F.when(~F.col("splits") | (F.col("ways") > 1), F.col("level"))
+    way = F.sort_array(F.collect_list(F.struct("level", F.coalesce("literal", F.lit("*")).alias("segment"))))
+    nodes = levels.groupBy("host", "template").agg(
+        F.min(parts).alias("branch"), F.min_by("splits", parts).alias("splits"), way.alias("way"))
+    literal = counts.where(stays).select("host", "template", F.col("level").alias("branch"),
+                                         F.col("segment").alias("own"), F.lit(True).alias("stays"))
+
+    def below(node: Column, steps: Column) -> Column:
+        return F.concat(node, F.when(F.size(steps) > 0, F.concat(F.lit("/"), F.array_join(steps, "/"))).otherwise(""))
+
+    left = F.size("rest")
+    ends = F.coalesce(left <= F.col("branch"), F.lit(True))
+    own = F.when(F.col("stays"), F.col("own")).when(F.col("splits"), "*").otherwise("**")
+    return (paths.join(nodes, ["host", "template"])
+            .withColumn("own", F.get("rest", F.col("branch")))
+            .join(literal, ["host", "template", "branch", "own"], "left")
+            .withColumn("node", below(F.col("template"), F.slice("way.segment", 1, F.when(ends, left - 1).otherwise(F.col("branch")))))
+            .select("host", "path", "labelled", "bad",
+                    F.concat("node", F.lit("/"), F.when(ends, F.get("way.segment", left - 1)).otherwise(own)).alias("template"),
+                    "node", (F.col("depth") + F.when(ends, left).otherwise(F.col("branch") + 1)).alias("depth"),
+                    (~ends & F.col("splits") & (left > F.col("branch") + 1)).alias("open")))
 
 
 def template_purity(paths: DataFrame) -> DataFrame:
