@@ -52,7 +52,10 @@ def _units_in_yard(tagged_units: DataFrame, scan_events: DataFrame, as_of: Colum
 
 def inventory_by_location(tagged_units: DataFrame, scan_events: DataFrame,
                           locations: DataFrame, as_of: Column) -> DataFrame:
-    """Every active location with its stock; empty locations show zeros."""
+    """Every active location with its stock; empty locations show zeros.
+
+    Utilisation has room for any stock, however far above the capacity.
+    """
     units = _units_in_yard(tagged_units, scan_events, as_of)
     per_loc = units.groupBy("location_id").agg(
         F.count("item_id").alias("item_count"),
@@ -64,7 +67,7 @@ def inventory_by_location(tagged_units: DataFrame, scan_events: DataFrame,
     lbs = F.coalesce(F.col("lbs"), F.lit(0).cast("decimal(22,2)"))
     cap = F.col("capacity_tons")
     # One division (lbs / (capacity x 20)) keeps the full scale before the final rounding.
-    util = F.when(cap > 0, F.round(exact_ratio(lbs, cap, 20), 1).cast("decimal(6,1)"))
+    util = F.when(cap > 0, F.round(exact_ratio(lbs, cap, 20), 1))
     return out.select(
         "location_id", "site_code", "location_code", "location_type",
         F.coalesce(F.col("item_count"), F.lit(0)).cast("long").alias("item_count"),

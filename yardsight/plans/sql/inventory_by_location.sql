@@ -20,8 +20,8 @@ agg AS (
 SELECT location_id, site_code, location_code, location_type,
     CAST(item_count AS BIGINT) AS item_count, CAST(pieces AS BIGINT) AS pieces,
     CAST(round(lbs / 2000, 2) AS DECIMAL(12,2)) AS weight_tons, capacity_tons,
-    -- exact half-up rounding of lbs / (capacity x 20) to 1 place, in integers
-    CASE WHEN capacity_tons > 0 THEN CAST(CAST((2 * CAST(lbs * 100 AS HUGEINT) * 10 + CAST(capacity_tons * 100 AS HUGEINT) * 20)
+    -- exact half-up rounding of lbs / (capacity x 20) to 1 place, in integers; null if the column can't hold it
+    CASE WHEN capacity_tons > 0 THEN TRY_CAST(CAST((2 * CAST(lbs * 100 AS HUGEINT) * 10 + CAST(capacity_tons * 100 AS HUGEINT) * 20)
         // (2 * CAST(capacity_tons * 100 AS HUGEINT) * 20) AS DECIMAL(18,0)) * 0.1 AS DECIMAL(6,1)) END AS utilization_pct,
     oldest_move_at_utc
 FROM agg
