@@ -4,12 +4,15 @@ Each accepted event contributes an Out side at its from-location and an
 In side at its to-location.  The roll-up counts sides per event type,
 sums tonnage per direction and counts distinct units and operators per
 cell.  The cell key never includes a unit, so the hot receiving dock only
-concentrates rows per day, and the aggregation is partially applied on
-the map side before the shuffle.
+concentrates rows per day.  Units hardly repeat within a cell, so counting
+them before the shuffle would hold nearly every row in memory and save
+none; whole cells are dealt to tasks of bounded size first.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,9 @@ from .scanlog import distinct_events, event_sides, unit_categories
 
 CELL_KEY = ["business_date", "location_id", "product_category"]
 
+# Scans whose cells one task aggregates, on average; takes some 200 MB.
+SCANS_PER_TASK = 100_000
+
 # Columns counted per side: (output column, direction, event type).
 SIDE_COUNTS = [
     ("receipts", "In", "Receive"),
@@ -48,8 +54,12 @@ def categorized_events(scan_events: DataFrame, tagged_units: DataFrame,
     return ev.join(unit_categories(tagged_units, products), "item_id", "inner")
 
 
-def aggregate_sides(sides: DataFrame) -> DataFrame:
-    """Roll sides up to cells (the aggregation the full and incremental builds share)."""
+def aggregate_sides(sides: DataFrame, scans: int) -> DataFrame:
+    """Roll sides up to cells (the aggregation the full and incremental builds share).
+
+    ``scans`` is about how many scans the sides come from; the number of tasks follows it.
+    """
+    tasks = max(sides.sparkSession.sparkContext.defaultParallelism, math.ceil(scans / SCANS_PER_TASK))
     d, t = F.col("direction"), F.col("event_type")
     aggs = [F.count_if((d == dir_) & (t == et)).cast("int").alias(name)
             for name, dir_, et in SIDE_COUNTS]
@@ -58,12 +68,13 @@ def aggregate_sides(sides: DataFrame) -> DataFrame:
         F.count_if(d == "Out").cast("int").alias("outbound_events"),
         F.sum(F.when(d == "In", F.col("weight_lbs"))).alias("_in_lbs"),
         F.sum(F.when(d == "Out", F.col("weight_lbs"))).alias("_out_lbs"),
-        F.count_distinct("item_id").cast("int").alias("distinct_items"),
-        F.count_distinct("operator_id").cast("int").alias("distinct_operators"),
+        # Of one cell on one day, so these sets stay small.
+        F.size(F.collect_set("item_id")).alias("distinct_items"),
+        F.size(F.collect_set("operator_id")).alias("distinct_operators"),
         F.min("scanned_at_utc").alias("first_scan_at_utc"),
         F.max("scanned_at_utc").alias("last_scan_at_utc"),
     ]
-    out = sides.groupBy(*CELL_KEY).agg(*aggs)
+    out = sides.repartition(tasks, *CELL_KEY).groupBy(*CELL_KEY).agg(*aggs)
     out = (out.withColumn("inbound_tons", F.coalesce(lbs_to_tons(F.col("_in_lbs"), 3),
                                                      F.lit(0).cast("decimal(12,3)")))
            .withColumn("outbound_tons", F.coalesce(lbs_to_tons(F.col("_out_lbs"), 3),
@@ -75,7 +86,7 @@ def daily_movement(scan_events: DataFrame, tagged_units: DataFrame, products: Da
                    locations: DataFrame) -> DataFrame:
     """Full rebuild of the roll-up from the whole log."""
     sides = event_sides(categorized_events(scan_events, tagged_units, products), locations)
-    return aggregate_sides(sides)
+    return aggregate_sides(sides, scan_events.count())
 
 
 def daily_scans(rollup: DataFrame) -> DataFrame:

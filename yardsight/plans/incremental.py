@@ -249,7 +249,7 @@ class IncrementalRollup:
         sides = event_sides(categorized_events(window, tagged_units, products), locations)
         written_obs = Observation("written")
         rebuilt = (aggregate_sides(sides.join(touched, ["business_date", "location_id"],
-                                              "left_semi"))
+                                              "left_semi"), window.count())
                    .withColumn("loaded_by_run_id", F.lit(run_id).cast("long"))
                    .observe(written_obs, F.count(F.lit(1)).alias("rows")))
         months = sorted({d.strftime("%Y-%m") for d in days})
