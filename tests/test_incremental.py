@@ -11,6 +11,7 @@ from conftest import diff
 from yardsight.operators.movement import daily_movement
 from yardsight.plans.incremental import IncrementalRollup, RunInProgress
 from yardsight.session import fresh_store
+from yardsight.streaming.landing import new_rows
 
 NOW = dt.datetime(2025, 3, 20, tzinfo=dt.timezone.utc)
 
@@ -124,3 +125,35 @@ def test_run_log_feeds_health_signals(spark):
     h = {r.run_id: r for r in etl_health(runs, utc_literal("2099-01-01 00:00:00")).collect()}
     assert h[2].failed and not h[1].failed
     assert h[1].late_data and h[1].no_success_last_hour
+
+
+def counted(spark, rows):
+    """The rows as a table, and a counter of how many were read from it."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def read(row):
+        seen.add(1)
+        return row
+
+    table = events(spark, rows)
+    return spark.createDataFrame(table.rdd.map(read), table.schema), seen
+
+
+def test_an_increment_reads_the_log_once(spark):
+    job = IncrementalRollup(spark, fresh_store(spark, "once"))
+    for run, upto in enumerate((4, 6), 1):
+        new = events(spark, [r for r in LOG if upto - 4 < r["event_id"] <= upto])
+        log, seen = counted(spark, [r for r in LOG if r["event_id"] <= upto])
+        job.apply_increment(run, new, log, units(spark), products(spark), locations(spark), {})
+        assert seen.value == upto + 1                              # with the copy
+    assert not diff(cells(job), full(spark, events(spark, LOG)).collect())
+    days = [dt.date(2025, 3, n) for n in range(2, 6)]
+    assert job._known_scans(job.cells.commit_record(), days) >= 6
+    assert job._known_scans(job.cells.commit_record(), [dt.date(2025, 4, 1)]) == 0
+
+
+def test_a_first_batch_is_not_read_for_its_range(spark):
+    batch, seen = counted(spark, LOG)
+    fresh = new_rows(batch, events(spark, []), ["event_id"], "event_id")
+    assert seen.value == 0
+    assert sorted(r.event_id for r in fresh.collect()) == [1, 2, 3, 4, 5, 6]

daily_movement_stream: don't read the log to size the roll-up

Symptom: Each batch read the whole landed log once more only to count its scans, and a first batch was read for its id range though nothing had landed yet.
Evidence: With 1.53 million scans in one batch, 10,565,247 rows were read; 2.7 million of them by the count and 1.5 million for the range.
Fix: The new scans are counted while their cells are found, and the stored cells give the earlier ones. A first batch skips the range.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1000 -> 944 s, shuffle 6.75 -> 6.75 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.64 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3096 -> 2770 s, shuffle 40.79 -> 40.79 GB, spill 0.00 -> 0.00 GB, read 27.91 -> 15.35 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 546 -> 546 MB; with hot keys, at 1 GB of input CPU 794 -> 812 s, shuffle 6.68 -> 6.68 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.63 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 438 -> 438 MB.

@@ -205,27 +205,33 @@ class IncrementalRollup:
             stats = {"rows_extracted": 0, "rows_written": 0, "affected_days": 0}
             self.cells.publish(record["version"], [], {**meta, "stats": stats})
             return stats
-        extract_obs = Observation("extracted")
-        new = (log.where((F.col("event_id") > low) & (F.col("event_id") <= high))
-               .observe(extract_obs, F.count(F.lit(1)).alias("rows")))
+        new = log.where((F.col("event_id") > low) & (F.col("event_id") <= high))
         return self.apply_increment(run_id, new, log.where(F.col("event_id") <= high),
                                     tagged_units, products, locations, meta,
-                                    extract_obs=extract_obs,
                                     fail_before_commit=fail_before_commit)
 
+    def _known_scans(self, record: dict[str, Any], days: list[dt.date]) -> int:
+        """Scans in the stored cells of these days, to size a rebuild; one with two sides counts twice.
+
+        Scans whose unit was unknown when their cells were built are missing.
+        """
+        cells = self.cells.read(record).where(F.col("business_month").isin(*{d.strftime("%Y-%m") for d in days})
+                                              & F.col("business_date").isin(*days))
+        return cells.agg(F.sum(F.col("inbound_events") + F.col("outbound_events"))).first()[0] or 0
+
     def apply_increment(self, run_id: int, new: DataFrame, full_log: DataFrame,
                         tagged_units: DataFrame, products: DataFrame, locations: DataFrame,
-                        meta: dict[str, Any], extract_obs: Observation | None = None,
-                        fail_before_commit: bool = False) -> dict[str, Any]:
+                        meta: dict[str, Any], fail_before_commit: bool = False) -> dict[str, Any]:
         """Rebuild the cells touched by ``new`` from ``full_log`` and publish them with ``meta``."""
         record = self.cells.commit_record()
         ev_cols = ["event_id", "from_location_id", "to_location_id", "scanned_at_utc"]
         # The touched cells stay a table, written once; only their days come to the driver.
         cells_at = f"{self.root}/touched/{uuid.uuid4().hex}"
-        (event_sides(new.select(*ev_cols), locations).select("business_date", "location_id").distinct()
-         .write.parquet(cells_at))
+        extract_obs = Observation("extracted")
+        scans = new.select(*ev_cols).observe(extract_obs, F.count(F.lit(1)).alias("rows"))
+        event_sides(scans, locations).select("business_date", "location_id").distinct().write.parquet(cells_at)
         touched = self.spark.read.parquet(cells_at)
-        extracted = int(extract_obs.get.get("rows", 0)) if extract_obs is not None else None
+        extracted = int(extract_obs.get.get("rows", 0))
         days = sorted(r[0] for r in touched.select("business_date").distinct().collect())
         if not days:
             if fail_before_commit:
@@ -248,8 +254,9 @@ class IncrementalRollup:
             window = window.where(F.col("scan_date").isin(*utc_days))
         sides = event_sides(categorized_events(window, tagged_units, products), locations)
         written_obs = Observation("written")
+        # The stored cells tell how many scans the rebuild takes, so the log isn't read to count them.
         rebuilt = (aggregate_sides(sides.join(touched, ["business_date", "location_id"],
-                                              "left_semi"), window.count())
+                                              "left_semi"), extracted + self._known_scans(record, days))
                    .withColumn("loaded_by_run_id", F.lit(run_id).cast("long"))
                    .observe(written_obs, F.count(F.lit(1)).alias("rows")))
         months = sorted({d.strftime("%Y-%m") for d in days})
