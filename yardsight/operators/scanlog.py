fault_queue: shuffle the scan log once to find stays

Symptom: The query shuffled far more data than it read, most of it to find each unit's stays.
Evidence: With 1.53 million scans, 229 MB were written to shuffles and 328 MB read. The log was shuffled by all columns to drop copies, then by unit and month for the next event, and once more for the first event of each month.
Fix: The log is dealt out by unit and month first. Copies of an event lie together there, so the sort for the next event also finds them, without a hash table.
Effect: at 1 GB of input CPU 592 -> 470 s, shuffle 2.40 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 235 -> 143 MB; at 6 GB of input CPU 2199 -> 1478 s, shuffle 14.69 -> 8.01 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 4.09 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 436 -> 303 MB; with hot keys, at 1 GB of input CPU 523 -> 479 s, shuffle 2.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 235 -> 176 MB.

@@ -8,7 +8,7 @@ unit with a very long history over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import iana_zone, local_date
@@ -18,17 +18,25 @@ IN_YARD_EVENTS = ("Receive", "CheckIn", "Move", "Deliver")
 STATUS_BY_EVENT = {"CheckOut": "CheckedOut", "LoadTruck": "InTransit"}
 
 
-def distinct_events(scan_events: DataFrame, *cols: str) -> DataFrame:
+def distinct_events(scan_events: DataFrame, *cols: str, dealt_by: list[str] | None = None) -> DataFrame:
     """One row per event_id (copies collapse); optionally project first.
 
     Rows sharing an event_id are exact copies, so a hash ``distinct`` over
     any projection that keeps event_id yields one row per event.  This
     stays a hash aggregate (no sort), unlike ``dropDuplicates`` on strings.
+
+    For a window that follows, ``dealt_by`` names its partition columns.  The rows
+    are then shuffled by these alone and sorted by ``cols``, and each is kept once;
+    the window needs no further shuffle, and no sort if it orders by ``cols`` too.
     """
     if cols and "event_id" not in cols:
         raise ValueError("the projection must keep event_id")
     df = scan_events.select(*cols) if cols else scan_events
-    return df.distinct()
+    if dealt_by is None:
+        return df.distinct()
+    copies = Window.partitionBy(*df.columns).orderBy("event_id")
+    return (df.repartition(*dealt_by).withColumn("_copy", F.row_number().over(copies))
+            .where(F.col("_copy") == 1).drop("_copy"))
 
 
 def located(locations: DataFrame) -> DataFrame:

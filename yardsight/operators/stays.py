@@ -25,11 +25,13 @@ def location_stays(scan_events: DataFrame, locations: DataFrame, as_of: Column)
 
     Windows per (unit, month) plus a boundary table (first event of the
     unit's next active month) spread even a unit with a very long history
-    over many tasks; de-duplication hashes on all columns, not on the unit.
+    over many tasks.  Copies of an event lie in one window, so one shuffle and
+    one sort serve both to drop them and to find the next event.
     """
-    ev = distinct_events(scan_events, "event_id", "item_id", "to_location_id", "scanned_at_utc")
-    month = F.trunc(F.to_date("scanned_at_utc"), "month")
-    nxt = (lead_across_buckets(ev, ["item_id"], month, ["scanned_at_utc", "event_id"],
+    log = scan_events.withColumn("month", F.trunc(F.to_date("scanned_at_utc"), "month"))
+    ev = distinct_events(log, "item_id", "month", "scanned_at_utc", "event_id", "to_location_id",
+                         dealt_by=["item_id", "month"])
+    nxt = (lead_across_buckets(ev, ["item_id"], F.col("month"), ["scanned_at_utc", "event_id"],
                                ["scanned_at_utc"], prefix="_next_")
            .withColumnRenamed("_next_scanned_at_utc", "departed_at_utc"))
     return described_stays(nxt, locations, as_of)
